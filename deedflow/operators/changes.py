@@ -8,7 +8,7 @@ shuffle).  Rows are never paired with each other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedflow.schemas import SOURCE_COLUMNS
@@ -62,3 +62,30 @@ def changed_keys(old: DataFrame, new: DataFrame, key: str = "serial_number",
     kind = (F.when(F.col("old_rows") == 0, F.lit("added"))
             .when(F.col("new_rows") == 0, F.lit("removed")).otherwise(F.lit("changed")))
     return per_key.select(key, kind.alias("change_type"), "old_rows", "new_rows")
+
+
+def remove_rows(current: DataFrame, removals: DataFrame, match: list[str]) -> DataFrame:
+    """``current`` minus ``removals`` as bags, matching rows on the ``match`` columns.
+
+    For every row of ``removals`` one matching row of ``current`` is removed;
+    other columns of ``current`` (such as a timestamp) are kept on the rows that
+    stay.  Rows are counted per distinct value before the shuffle, so a row
+    repeated very often is combined map-side and then re-expanded.
+    """
+    rest = [c for c in current.columns if c not in match]
+    have = current.groupBy(*match, *rest).agg(F.count(F.lit(1)).alias("_n"),
+                                              F.lit(0).cast("long").alias("_d"))
+    drop = removals.groupBy(*match).agg(F.lit(0).cast("long").alias("_n"),
+                                        F.count(F.lit(1)).alias("_d"))
+    for c in rest:
+        drop = drop.withColumn(c, F.lit(None).cast(current.schema[c].dataType))
+    both = have.unionByName(drop)
+    w = Window.partitionBy(*match)
+    before = F.coalesce(F.sum("_n").over(w.orderBy(*rest).rowsBetween(Window.unboundedPreceding, -1)),
+                        F.lit(0))
+    removed = F.greatest(F.lit(0), F.least(F.col("_n"), F.sum("_d").over(w) - before))
+    keep = (F.col("_n") - removed).cast("int")
+    staying = both.select(*match, *rest, "_n", keep.alias("_keep")).where(
+        (F.col("_n") > 0) & (F.col("_keep") > 0))
+    return staying.select(*match, *rest, F.explode(F.sequence(F.lit(1), F.col("_keep"))).alias("_copy")
+                          ).drop("_copy").select(*current.columns)

@@ -7,6 +7,7 @@ shared storage; :func:`work_root` never falls back to a machine-local folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,12 +37,20 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, checkpoint_dir:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and intermediate tables."""
+    """The shared folder the cluster names for checkpoints and intermediate tables.
+
+    Read from ``spark.checkpoint.dir``.  Only a local-mode session without the
+    setting gets a fresh temporary folder of its own (the local machine is then
+    the whole cluster); a cluster session without it is an error.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="deedflow-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
