@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from deedflow.operators.median import approx_median, exact_median, exact_median_from_counts
 from deedflow.operators.silver import run_time
+from deedflow.session import checkpoint_root
 from deedflow.schemas import MONEY, VOLUME
 
 BASE_YEAR = 2001
@@ -53,20 +54,18 @@ def pct_change(now: Column, before: Column) -> Column:
 
 
 def _amount_counts(rows: DataFrame, keys: list[Column], extra_aggs: list[Column]) -> DataFrame:
-    """Rows counted per (group, sale amount), with extra partial sums.
+    """Rows counted per (group, sale amount), with extra partial sums, checkpointed.
 
     Everything later (counts, sums, min, max, the median) derives from these
-    pre-aggregated rows, so the raw rows are shuffled once, keyed by group and
-    amount, which also spreads a hot group over many tasks.
+    pre-aggregated rows, so the validated rows are shuffled once, keyed by group
+    and amount, which also spreads a hot group over many tasks.  The result is
+    checkpointed to the shared checkpoint folder: the median reads it twice,
+    and the lineage back to the raw text is cut (a lost executor does not send
+    the job back to the source files).
     """
-    return rows.groupBy(*keys, F.col("sale_amount")).agg(F.count(F.lit(1)).alias("_n"), *extra_aggs)
-
-
-def _join_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    r = right.select(*[F.col(k).alias(f"_m_{k}") for k in keys],
-                     *[c for c in right.columns if c not in keys])
-    on = [left[k].eqNullSafe(r[f"_m_{k}"]) for k in keys]
-    return left.join(r, on=on, how="left").drop(*[f"_m_{k}" for k in keys])
+    checkpoint_root(rows.sparkSession)
+    pre = rows.groupBy(*keys, F.col("sale_amount")).agg(F.count(F.lit(1)).alias("_n"), *extra_aggs)
+    return pre.checkpoint(eager=True)
 
 
 def town_yearly_stats(silver: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
@@ -77,25 +76,17 @@ def town_yearly_stats(silver: DataFrame, run_ts: dt.datetime | None = None) -> D
         rows, [F.col("town"), F.col("sale_year").alias("year")],
         [F.sum("assessed_value").alias("_sa"), F.count("assessed_value").alias("_ca"),
          F.sum("sales_ratio").alias("_sr"), F.count("sales_ratio").alias("_cr")])
-    stats = pre.groupBy(*keys).agg(
-        F.sum("_n").alias("total_sales"),
-        F.sum(F.col("sale_amount") * F.col("_n")).alias("_vol"),
-        F.min("sale_amount").alias("min_sale_price"),
-        F.max("sale_amount").alias("max_sale_price"),
-        F.sum("_sa").alias("_sa"), F.sum("_ca").alias("_ca"),
-        F.sum("_sr").alias("_sr"), F.sum("_cr").alias("_cr"),
-    )
-    med = exact_median_from_counts(pre, keys, "sale_amount", "_n", "_median")
-    out = _join_keys(stats, med, keys)
+    out = exact_median_from_counts(pre, keys, "sale_amount", "_n", "_median",
+                                   sums=["_sa", "_ca", "_sr", "_cr"])
     return out.select(
         "town",
         F.col("year").cast("int").alias("year"),
-        F.col("total_sales").cast("long").alias("total_sales"),
-        F.col("_vol").cast(VOLUME).alias("total_volume"),
-        cents(exact_mean(F.col("_vol"), F.col("total_sales"))).alias("avg_sale_price"),
+        F.col("_count").cast("long").alias("total_sales"),
+        F.col("_total").cast(VOLUME).alias("total_volume"),
+        cents(exact_mean(F.col("_total"), F.col("_count"))).alias("avg_sale_price"),
         cents(F.col("_median")).alias("median_sale_price"),
-        F.col("min_sale_price").cast(MONEY).alias("min_sale_price"),
-        F.col("max_sale_price").cast(MONEY).alias("max_sale_price"),
+        F.col("_min").cast(MONEY).alias("min_sale_price"),
+        F.col("_max").cast(MONEY).alias("max_sale_price"),
         cents(exact_mean(F.col("_sa"), F.col("_ca"))).alias("avg_assessed_value"),
         F.try_divide(F.col("_sr"), F.col("_cr")).cast("double").alias("avg_sales_ratio"),
         run_time(run_ts).alias("created_at"),
@@ -123,17 +114,12 @@ def quarterly_stats(silver: DataFrame, keep_mean: bool = False) -> DataFrame:
         [F.col("property_type"), F.coalesce(F.col("residential_type"), F.lit("N/A")).alias("residential_type"),
          F.col("sale_year").alias("year"), F.col("sale_quarter").alias("quarter")],
         [])
-    stats = pre.groupBy(*QUARTER_KEYS).agg(
-        F.sum("_n").alias("total_sales"),
-        F.sum(F.col("sale_amount") * F.col("_n")).alias("_vol"),
-    )
-    med = exact_median_from_counts(pre, QUARTER_KEYS, "sale_amount", "_n", "_median")
-    out = _join_keys(stats, med, QUARTER_KEYS)
-    mean = exact_mean(F.col("_vol"), F.col("total_sales"))
+    out = exact_median_from_counts(pre, QUARTER_KEYS, "sale_amount", "_n", "_median")
+    mean = exact_mean(F.col("_total"), F.col("_count"))
     cols = [
         "property_type", "residential_type",
         F.col("year").cast("int").alias("year"), F.col("quarter").cast("int").alias("quarter"),
-        F.col("total_sales").cast("long").alias("total_sales"),
+        F.col("_count").cast("long").alias("total_sales"),
         cents(mean).alias("avg_price"),
         cents(F.col("_median")).alias("median_price"),
     ]

@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from deedflow.session import checkpoint_root
+
 _UNBOUNDED = Window.unboundedPreceding
 _CURRENT = Window.currentRow
 
@@ -47,54 +49,75 @@ def _join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], extra: lis
     return out.drop(*[f"_r_{k}" for k in keys], *[f"_r_{c}" for c in extra])
 
 
-def exact_median_from_counts(counts: DataFrame, keys: list[str], value: str,
-                             count_col: str, out: str = "median") -> DataFrame:
-    """Exact median per group from rows of (keys, value, count of that value).
+def exact_median_from_counts(counts: DataFrame, keys: list[str], value: str, count_col: str,
+                             out: str = "median", sums: list[str] | None = None) -> DataFrame:
+    """Exact median per group from rows of (keys, value, count of that value), with group totals.
 
-    ``value`` must be a decimal column without NULLs.  Returns keys + ``out``
-    (a decimal with up to one more fractional digit than the input).
+    ``value`` must be a decimal column without NULLs.  Returns the keys,
+    ``out`` (the median, a decimal with one more fractional digit than the
+    input), ``_count`` (rows), ``_total`` (sum of value x count), ``_min``,
+    ``_max``, and the group sum of each additive column named in ``sums``.
+    The totals ride along the bucket pass, so no separate aggregation or join
+    is needed for them.
     """
+    sums = list(sums or [])
     vtype = counts.schema[value].dataType
     if not isinstance(vtype, T.DecimalType):
         raise TypeError(f"exact median needs a decimal column, got {vtype}")
     v = F.col(value)
     n = F.col(count_col).cast("long")
-    base = counts.select(*keys, v.alias("_v"), n.alias("_n"), _bucket(v, vtype.scale).alias("_b"))
-
-    per_bucket = base.groupBy(*keys, "_b").agg(F.sum("_n").alias("_bn"))
+    base = counts.select(*keys, v.alias("_v"), n.alias("_n"), _bucket(v, vtype.scale).alias("_b"), *sums)
+
+    per_bucket = base.groupBy(*keys, "_b").agg(
+        F.sum("_n").alias("_bn"),
+        F.sum(F.col("_v") * F.col("_n")).alias("_btotal"),
+        F.min("_v").alias("_bmin"),
+        F.max("_v").alias("_bmax"),
+        *[F.sum(c).alias(f"_b_{c}") for c in sums],
+    )
     w_groups = Window.partitionBy(*keys) if keys else Window.partitionBy()
     w_run = w_groups.orderBy("_b").rowsBetween(_UNBOUNDED, _CURRENT)
-    ranked = per_bucket.select(
-        *keys, "_b", "_bn",
-        F.sum("_bn").over(w_run).alias("_hi"),
-        F.sum("_bn").over(w_groups).alias("_tot"),
-    )
-    lo, hi, tot = F.col("_hi") - F.col("_bn"), F.col("_hi"), F.col("_tot")
+    totals = [
+        F.sum("_bn").over(w_groups).alias("_count"),
+        F.sum("_btotal").over(w_groups).alias("_total"),
+        F.min("_bmin").over(w_groups).alias("_min"),
+        F.max("_bmax").over(w_groups).alias("_max"),
+        *[F.sum(f"_b_{c}").over(w_groups).alias(c) for c in sums],
+    ]
+    total_names = ["_count", "_total", "_min", "_max", *sums]
+    ranked = per_bucket.select(*keys, "_b", "_bn", F.sum("_bn").over(w_run).alias("_hi"), *totals)
+    lo, hi, tot = F.col("_hi") - F.col("_bn"), F.col("_hi"), F.col("_count")
     k1 = F.floor((tot + 1) / 2)
     k2 = F.floor(tot / 2) + 1
     targets = ranked.where(((lo < k1) & (k1 <= hi)) | ((lo < k2) & (k2 <= hi))).select(
-        *keys, "_b", lo.alias("_lo"), "_tot")
+        *keys, "_b", lo.alias("_lo"), *total_names)
 
-    chosen = _join_on_keys(base, targets, keys, ["_b"])
+    chosen = _join_on_keys(base.select(*keys, "_v", "_n", "_b"), targets, keys, ["_b"])
     w_in = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(_UNBOUNDED, _CURRENT)
     chosen = chosen.withColumn("_chi", F.col("_lo") + F.sum("_n").over(w_in))
     clo, chi = F.col("_chi") - F.col("_n"), F.col("_chi")
-    tot = F.col("_tot")
+    tot = F.col("_count")
     k1 = F.floor((tot + 1) / 2)
     k2 = F.floor(tot / 2) + 1
     grouped = chosen.groupBy(*keys) if keys else chosen.groupBy()
     mid = grouped.agg(
         F.max(F.when((clo < k1) & (k1 <= chi), F.col("_v"))).alias("_v1"),
         F.max(F.when((clo < k2) & (k2 <= chi), F.col("_v"))).alias("_v2"),
+        *[F.first(c).alias(c) for c in total_names],
     )
-    return mid.select(*keys, ((F.col("_v1") + F.col("_v2")) / F.lit(2)).alias(out))
+    return mid.select(*keys, ((F.col("_v1") + F.col("_v2")) / F.lit(2)).alias(out), *total_names)
 
 
 def exact_median(df: DataFrame, keys: list[str], value: str, out: str = "median") -> DataFrame:
-    """Exact median of a decimal column per group (NULL values ignored; groups of only NULLs absent)."""
+    """Exact median of a decimal column per group (NULL values ignored; groups of only NULLs absent).
+
+    The (group, value) counts are checkpointed to the shared checkpoint folder,
+    as the median reads them twice.
+    """
+    checkpoint_root(df.sparkSession)
     counts = (df.where(F.col(value).isNotNull())
-              .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt")))
-    return exact_median_from_counts(counts, keys, value, "_cnt", out)
+              .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))).checkpoint(eager=True)
+    return exact_median_from_counts(counts, keys, value, "_cnt", out).select(*keys, out)
 
 
 def approx_median(value: Column | str, rank_error: float) -> Column:

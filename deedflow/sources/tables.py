@@ -1,16 +1,17 @@
 """Versioned Parquet tables with an append-only commit log.
 
-A table is a folder holding data folders and a ``_commits`` Parquet log.  A
-full refresh writes a new data folder and then appends one commit record; an
-incremental append adds a data folder and a record naming its batch.  The
+A table is a folder holding data folders and a ``_commits`` log of small JSON
+records.  A full refresh writes a new data folder with Spark and then publishes
+one commit record; an incremental append adds a data folder and a record
+naming its batch.  The
 current table is the latest ``replace`` commit plus the ``append`` commits
 after it.  So:
 
 * a failed refresh never touches the current table (its data folder is not
   committed and readers never see it);
 * a rerun writes a new version rather than adding rows to the old one;
-* nothing is deleted, and every write is a plain Spark Parquet write, so the
-  store works on any file system Spark writes to.
+* nothing is deleted; data is written by Spark as Parquet, and the records go
+  through the same Hadoop file system, so the store works wherever Spark writes.
 
 Writers are assumed to be one job at a time per table.
 """
@@ -18,23 +19,13 @@ Writers are assumed to be one job at a time per table.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
-
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("committed_at", T.TimestampType()),
-    T.StructField("commit_id", T.StringType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("marker", T.StringType()),
-    T.StructField("row_count", T.LongType()),
-])
-
 
 class KeyViolation(ValueError):
     """A NULL reached a key column of a table."""
@@ -80,34 +71,41 @@ class TableStore:
     def _log_dir(self, name: str) -> str:
         return f"{self._table_dir(name)}/_commits"
 
-    def _exists(self, path: str) -> bool:
-        """Whether a path exists, asked of the Hadoop file system Spark itself writes through."""
+    def _fs(self, path: str):
+        """The Hadoop file system (and path object) Spark itself reads and writes ``path`` through."""
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
-
-    def commits(self, name: str) -> DataFrame | None:
-        if not self._exists(self._log_dir(name)):
-            return None
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log_dir(name))
-        except AnalysisException:
-            return None
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
-    def _live_commits(self, name: str) -> list[T.Row]:
-        log = self.commits(name)
-        if log is None:
+    def commits(self, name: str) -> list[dict]:
+        """The table's commit records, oldest first (read on the driver; each is one small file)."""
+        fs, log = self._fs(self._log_dir(name))
+        if not fs.exists(log):
             return []
-        rows = sorted(log.collect(), key=lambda r: (r.committed_at, r.commit_id))
-        last_replace = max((i for i, r in enumerate(rows) if r.kind == "replace"), default=0)
+        records = []
+        for status in fs.listStatus(log):
+            fname = status.getPath().getName()
+            if not fname.endswith(".json"):
+                continue
+            stream = fs.open(status.getPath())
+            try:
+                reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                    self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+                records.append(json.loads(reader.readLine()))
+            finally:
+                stream.close()
+        return sorted(records, key=lambda r: (r["committed_at"], r["commit_id"]))
+
+    def _live_commits(self, name: str) -> list[dict]:
+        rows = self.commits(name)
+        last_replace = max((i for i, r in enumerate(rows) if r["kind"] == "replace"), default=0)
         return rows[last_replace:]
 
     def exists(self, name: str) -> bool:
         return bool(self._live_commits(name))
 
     def paths(self, name: str) -> list[str]:
-        return [r.path for r in self._live_commits(name)]
+        return [r["path"] for r in self._live_commits(name)]
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The current rows of a table."""
@@ -119,16 +117,31 @@ class TableStore:
 
     def has_marker(self, name: str, marker: str) -> bool:
         """Whether a commit with this marker (a batch or change-set id) is live."""
-        return any(r.marker == marker for r in self._live_commits(name))
+        return any(r["marker"] == marker for r in self._live_commits(name))
 
     def count(self, name: str) -> int:
-        return sum(int(r.row_count or 0) for r in self._live_commits(name))
+        """Rows of the current table, as recorded by its commits."""
+        return sum(int(r["row_count"] or 0) for r in self._live_commits(name))
 
     def _commit(self, name: str, kind: str, path: str, marker: str | None, rows: int) -> None:
-        record = [(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), uuid.uuid4().hex, kind, path,
-                   marker, rows)]
-        (self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1)
-         .write.mode("append").parquet(self._log_dir(name)))
+        """Publish a written data folder: write the record under a hidden name, then rename it.
+
+        The rename makes the record appear whole or not at all.
+        """
+        now = dt.datetime.now(dt.timezone.utc)
+        commit_id = uuid.uuid4().hex
+        record = {"committed_at": now.strftime("%Y-%m-%dT%H:%M:%S.%fZ"), "commit_id": commit_id,
+                  "kind": kind, "path": path, "marker": marker, "row_count": rows}
+        log = self._log_dir(name)
+        fs, final = self._fs(f"{log}/{now.strftime('%Y%m%dT%H%M%S%f')}-{commit_id}.json")
+        _, staging = self._fs(f"{log}/.{commit_id}.json.tmp")
+        out = fs.create(staging, False)
+        try:
+            out.write(bytearray((json.dumps(record) + "\n").encode("utf-8")))
+        finally:
+            out.close()
+        if not fs.rename(staging, final):
+            raise IOError(f"could not publish commit {final}")
 
     def _write(self, name: str, df: DataFrame, kind: str, marker: str | None,
                partition_by: list[str] | None, metrics: dict | None = None) -> WriteResult:
