@@ -18,6 +18,7 @@ from deedflow.functions.parsing import (
 )
 from deedflow.functions.rules import (
     INVALID_REASONS,
+    MIN_SALE_AMOUNT,
     QUALITY_TIERS,
     invalid_reason,
     is_arms_length,
@@ -30,6 +31,7 @@ from deedflow.functions.rules import (
 
 __all__ = [
     "INVALID_REASONS",
+    "MIN_SALE_AMOUNT",
     "QUALITY_TIERS",
     "amount_whole",
     "invalid_reason",

@@ -49,29 +49,40 @@ def parsed_columns(blank_town_ok: bool = False) -> dict[str, Column]:
 
 def to_silver(raw: DataFrame, run_ts: dt.datetime | None = None,
               blank_town_ok: bool = False) -> DataFrame:
-    """The validated table's 22 columns for every raw row with a serial number."""
-    p = parsed_columns(blank_town_ok)
-    typed = require_key(raw).select(
+    """The validated table's 22 columns for every raw row with a serial number.
+
+    Each source field is parsed once in a first projection; the flags and the
+    score are computed from the parsed values in a second one.  Catalyst keeps
+    the two projections apart (it does not inline a non-trivial expression that
+    is used more than once), so no text is parsed twice.
+    """
+    parsed = require_key(raw).select(
         "serial_number",
-        p["list_year"].alias("list_year"),
-        p["date_recorded"].alias("date_recorded"),
-        p["town"].alias("town"),
-        p["address"].alias("address"),
-        p["assessed_value"].alias("assessed_value"),
-        p["sale_amount"].alias("sale_amount"),
-        p["sales_ratio"].alias("sales_ratio"),
-        p["property_type"].alias("property_type"),
-        p["residential_type"].alias("residential_type"),
+        R.parse_int("list_year").alias("list_year"),
+        R.parse_mdy_date("date_recorded").alias("date_recorded"),
+        R.standardize("town").alias("town"),
+        R.standardize("address", upper=False).alias("address"),
+        R.parse_money("assessed_value").alias("assessed_value"),
+        R.parse_money("sale_amount").alias("sale_amount"),
+        R.amount_whole("sale_amount").alias("_whole"),
+        R.parse_ratio("sales_ratio").alias("sales_ratio"),
+        R.standardize("property_type").alias("property_type"),
+        R.standardize("residential_type").alias("residential_type"),
         "non_use_code",
         "assessor_remarks",
         "opm_remarks",
         "location",
-        p["is_valid_sale"].alias("is_valid_sale"),
-        p["is_arms_length"].alias("is_arms_length"),
-        p["data_quality_score"].alias("data_quality_score"),
+        F.col("town").isNotNull().alias("_town_present"),
     )
     d = F.col("date_recorded")
-    out = typed.select(
+    amount_ok = F.coalesce(F.col("_whole") >= F.lit(R.MIN_SALE_AMOUNT), F.lit(False))
+    date_ok = d.isNotNull()
+    # The standardized text is trimmed, so blank means NULL or '' here.
+    town_ok = F.col("_town_present") if blank_town_ok else F.coalesce(F.col("town") != "", F.lit(False))
+    score_town = F.coalesce(F.col("town") != "", F.lit(False))
+    score_addr = F.coalesce(F.col("address") != "", F.lit(False))
+    points = [F.when(c, F.lit(25)).otherwise(F.lit(0)) for c in (amount_ok, date_ok, score_town, score_addr)]
+    out = parsed.select(
         "serial_number",
         "list_year",
         "date_recorded",
@@ -90,9 +101,9 @@ def to_silver(raw: DataFrame, run_ts: dt.datetime | None = None,
         "assessor_remarks",
         "opm_remarks",
         "location",
-        "is_valid_sale",
-        "is_arms_length",
-        "data_quality_score",
+        (amount_ok & date_ok & town_ok).alias("is_valid_sale"),
+        R.is_arms_length("non_use_code").alias("is_arms_length"),
+        (points[0] + points[1] + points[2] + points[3]).alias("data_quality_score"),
         run_time(run_ts).alias("processed_timestamp"),
     )
     return out.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in SILVER_SCHEMA.fields])
