@@ -12,8 +12,8 @@ exact median here never does that:
    plus its four leading digits), and a running count over the buckets of each
    group (a few thousand rows at most, whatever the data size) finds the one
    or two buckets that hold the middle ranks;
-3. only the values of those buckets are ranked, with a running count inside
-   each bucket, to pick the middle value(s).
+3. only the values of those buckets are ranked, with a running count over
+   them, to pick the middle value(s).
 
 The result is exact: the mean of the two middle values for an even count.
 """
@@ -92,9 +92,14 @@ def exact_median_from_counts(counts: DataFrame, keys: list[str], value: str, cou
     targets = ranked.where(((lo < k1) & (k1 <= hi)) | ((lo < k2) & (k2 <= hi))).select(
         *keys, "_b", lo.alias("_lo"), *total_names)
 
+    # The one or two middle buckets of a group hold a bounded number of distinct
+    # values; rank them in one window per group, whose partitioning the final
+    # aggregation then reuses (no further shuffle).  Middle buckets are adjacent
+    # in rank order, so ranks continue from the lower bucket's start.
     chosen = _join_on_keys(base.select(*keys, "_v", "_n", "_b"), targets, keys, ["_b"])
-    w_in = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(_UNBOUNDED, _CURRENT)
-    chosen = chosen.withColumn("_chi", F.col("_lo") + F.sum("_n").over(w_in))
+    w_group = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    w_in = w_group.orderBy("_b", "_v").rowsBetween(_UNBOUNDED, _CURRENT)
+    chosen = chosen.withColumn("_chi", F.min("_lo").over(w_group) + F.sum("_n").over(w_in))
     clo, chi = F.col("_chi") - F.col("_n"), F.col("_chi")
     tot = F.col("_count")
     k1 = F.floor((tot + 1) / 2)

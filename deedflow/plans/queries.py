@@ -172,3 +172,18 @@ def bronze_change_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_changed_sales(spark: SparkSession, folder: str) -> DataFrame:
     return changes.changed_keys(read_raw(spark, folder, "raw_sales_prior"), read_raw(spark, folder))
+
+
+# Building blocks exposed as queries of their own.
+
+def silver_transform(spark: SparkSession, folder: str) -> DataFrame:
+    """The validated rows computed in one plan from the raw table, without writing them."""
+    return validated(spark, folder)
+
+
+def rebase_price_index(spark: SparkSession, folder: str, base_year: int = gold.BASE_YEAR) -> DataFrame:
+    """Monthly means joined to their type's base price (left join), with the index."""
+    monthly = gold.monthly_avg(validated(spark, folder), keep_mean=True)
+    base = gold.base_price(monthly, base_year)
+    return gold.rebase(monthly, base).select(
+        "year", "month", "property_type", "avg_price", "sales_volume", "base_price", "price_index")
