@@ -10,6 +10,7 @@ and the previous version stays current.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,21 +119,32 @@ class RefreshError(RuntimeError):
 
 
 def refresh_gold(spark: SparkSession, store: TableStore, tables: list[str] | None = None,
-                 run_ts: dt.datetime | None = None) -> dict[str, int]:
+                 run_ts: dt.datetime | None = None, parallel: bool = True) -> dict[str, int]:
     """Rebuild market tables (all four by default); returns each table's row count.
 
-    Each table is written independently; a table that fails keeps its previous
-    version, the others are still refreshed, and the failures are raised together.
+    The tables are independent, so their jobs are submitted concurrently and
+    share the cluster.  Each table is written on its own: a table that fails
+    keeps its previous version, the others are still refreshed, and the
+    failures are raised together.
     """
-    failures = {}
-    for name in tables or GOLD_TABLES:
+    names = list(tables or GOLD_TABLES)
+
+    def run(name: str):
         try:
             _REFRESHERS[name](spark, store, run_ts=run_ts)
+            return name, None
         except Exception as exc:  # reported below, after the other tables ran
-            failures[name] = exc
+            return name, exc
+
+    if parallel and len(names) > 1:
+        with ThreadPoolExecutor(max_workers=len(names), thread_name_prefix="gold") as pool:
+            outcomes = list(pool.map(run, names))
+    else:
+        outcomes = [run(n) for n in names]
+    failures = {name: exc for name, exc in outcomes if exc is not None}
     if failures:
         raise RefreshError(f"refresh failed for {sorted(failures)}") from next(iter(failures.values()))
-    return {name: store.count(name) for name in tables or GOLD_TABLES}
+    return {name: store.count(name) for name in names}
 
 
 def refresh_gold_procedure(spark: SparkSession, store: TableStore,
@@ -151,8 +163,7 @@ def refresh_all(spark: SparkSession, landing_dir: str, store: TableStore,
     """
     ingest_bronze(spark, landing_dir, store, run_ts=run_ts)
     refresh_silver(spark, store.read(RAW, BRONZE_SCHEMA), store, run_ts=run_ts)
-    for name in GOLD_TABLES:
-        _REFRESHERS[name](spark, store, run_ts=run_ts)
+    refresh_gold(spark, store, run_ts=run_ts)
     return {name: store.count(name) for name in [RAW, VALIDATED, *GOLD_TABLES]}
 
 
