@@ -75,6 +75,18 @@ def top_values(df: DataFrame, column: str, k: int = 5) -> DataFrame:
             .orderBy(F.col("count").desc(), F.col(column).asc_nulls_last()).limit(k))
 
 
+def head_rows(df: DataFrame, limit: int | None = None, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``limit`` rows (None or 0: all); ordered first when keys are given.
+
+    Without ``order_by`` Spark promises no particular rows; pass keys for
+    repeatable results.  With keys the plan is a top-k (each task keeps its
+    first rows, one task merges them).
+    """
+    if not limit:
+        return df
+    return (df.orderBy(*order_by) if order_by else df).limit(limit)
+
+
 def load_counts(raw: DataFrame, silver: DataFrame) -> DataFrame:
     """Row counts of the raw table, and of the validated table with its valid rows."""
     r = raw.agg(F.lit("raw_sales").alias("table_name"), F.count(F.lit(1)).alias("total_records"),
