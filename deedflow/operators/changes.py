@@ -69,12 +69,20 @@ def remove_rows(current: DataFrame, removals: DataFrame, match: list[str]) -> Da
 
     For every row of ``removals`` one matching row of ``current`` is removed;
     other columns of ``current`` (such as a timestamp) are kept on the rows that
-    stay.  Rows are counted per distinct value before the shuffle, so a row
-    repeated very often is combined map-side and then re-expanded.
+    stay.  Rows with no match among the removals pass through an anti-join
+    untouched (broadcast by adaptive execution when the removals are small, so
+    the bulk of the table is not shuffled).  Only matching rows are counted per
+    distinct value, which also combines a row repeated very often before its
+    shuffle, and are then re-expanded.
     """
     rest = [c for c in current.columns if c not in match]
-    have = current.groupBy(*match, *rest).agg(F.count(F.lit(1)).alias("_n"),
-                                              F.lit(0).cast("long").alias("_d"))
+    images = removals.select(*match).distinct()
+    on = [current[c].eqNullSafe(images[c]) for c in match]
+    untouched = current.join(images, on=on, how="left_anti")
+    affected = current.join(images, on=on, how="left_semi")
+
+    have = affected.groupBy(*match, *rest).agg(F.count(F.lit(1)).alias("_n"),
+                                               F.lit(0).cast("long").alias("_d"))
     drop = removals.groupBy(*match).agg(F.lit(0).cast("long").alias("_n"),
                                         F.count(F.lit(1)).alias("_d"))
     for c in rest:
@@ -87,5 +95,6 @@ def remove_rows(current: DataFrame, removals: DataFrame, match: list[str]) -> Da
     keep = (F.col("_n") - removed).cast("int")
     staying = both.select(*match, *rest, "_n", keep.alias("_keep")).where(
         (F.col("_n") > 0) & (F.col("_keep") > 0))
-    return staying.select(*match, *rest, F.explode(F.sequence(F.lit(1), F.col("_keep"))).alias("_copy")
+    kept = staying.select(*match, *rest, F.explode(F.sequence(F.lit(1), F.col("_keep"))).alias("_copy")
                           ).drop("_copy").select(*current.columns)
+    return untouched.unionByName(kept)

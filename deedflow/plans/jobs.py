@@ -175,15 +175,27 @@ def counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 
 # Change application.
 
-def change_set_id(feed: DataFrame) -> str:
-    """Content fingerprint of a change set (order-independent): row count and hash sum."""
+def change_set_metrics() -> dict:
+    """Aggregates that fingerprint a change set independently of row order."""
     cols = ["change_type", *SOURCE_COLUMNS]
-    r = feed.agg(F.count(F.lit(1)).alias("n"),
-                 F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h1"),
-                 F.sum(F.hash(*cols).cast("decimal(38,0)")).alias("h2")).first()
+    return {"n": F.count(F.lit(1)),
+            "h1": F.sum(F.xxhash64(*cols).cast("decimal(38,0)")),
+            "h2": F.sum(F.hash(*cols).cast("decimal(38,0)"))}
+
+
+def change_set_id(feed: DataFrame | None = None, observed: dict | None = None) -> str:
+    """Content fingerprint of a change set: from metrics observed while it was written, or computed."""
+    r = observed if observed is not None else feed.agg(
+        *[c.alias(k) for k, c in change_set_metrics().items()]).first().asDict()
     return f"changes-{r['n']}-{r['h1']}-{r['h2']}"
 
 
+def write_change_set(store: TableStore, feed: DataFrame, name: str = "raw_changes") -> str:
+    """Store a change feed as a table and return its fingerprint (observed during the write)."""
+    written = store.replace(name, feed, metrics=change_set_metrics())
+    return change_set_id(observed=written.metrics)
+
+
 def apply_changes(spark: SparkSession, store: TableStore, feed: DataFrame, change_id: str | None = None,
                   run_ts: dt.datetime | None = None, table: str = VALIDATED) -> bool:
     """Apply a raw change feed to the validated table instead of rebuilding it.
