@@ -38,6 +38,11 @@ def _bucket(value: Column, scale: int) -> Column:
     return F.when(unscaled < 0, -magnitude).otherwise(magnitude)
 
 
+def _middle_ranks() -> tuple[Column, Column]:
+    """Ranks (from 1) of the two middle values of ``_count`` values; equal for an odd count."""
+    return F.expr("(_count + 1) div 2"), F.expr("_count div 2 + 1")
+
+
 def _join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], extra: list[str]) -> DataFrame:
     """Join on group keys with NULL equal to NULL (a NULL key is a group of its own)."""
     renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
@@ -86,9 +91,8 @@ def exact_median_from_counts(counts: DataFrame, keys: list[str], value: str, cou
     ]
     total_names = ["_count", "_total", "_min", "_max", *sums]
     ranked = per_bucket.select(*keys, "_b", "_bn", F.sum("_bn").over(w_run).alias("_hi"), *totals)
-    lo, hi, tot = F.col("_hi") - F.col("_bn"), F.col("_hi"), F.col("_count")
-    k1 = F.floor((tot + 1) / 2)
-    k2 = F.floor(tot / 2) + 1
+    lo, hi = F.col("_hi") - F.col("_bn"), F.col("_hi")
+    k1, k2 = _middle_ranks()
     targets = ranked.where(((lo < k1) & (k1 <= hi)) | ((lo < k2) & (k2 <= hi))).select(
         *keys, "_b", lo.alias("_lo"), *total_names)
 
@@ -101,9 +105,6 @@ def exact_median_from_counts(counts: DataFrame, keys: list[str], value: str, cou
     w_in = w_group.orderBy("_b", "_v").rowsBetween(_UNBOUNDED, _CURRENT)
     chosen = chosen.withColumn("_chi", F.min("_lo").over(w_group) + F.sum("_n").over(w_in))
     clo, chi = F.col("_chi") - F.col("_n"), F.col("_chi")
-    tot = F.col("_count")
-    k1 = F.floor((tot + 1) / 2)
-    k2 = F.floor(tot / 2) + 1
     grouped = chosen.groupBy(*keys) if keys else chosen.groupBy()
     mid = grouped.agg(
         F.max(F.when((clo < k1) & (k1 <= chi), F.col("_v"))).alias("_v1"),
