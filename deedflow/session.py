@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: str = "*", shuffle_partitions: int = 8, checkpoint_dir: str | None = None,
@@ -55,6 +55,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write an intermediate result as Parquet under the shared checkpoint folder and read it back.
+
+    Used where a plan reads the same intermediate more than once: it is
+    computed once, stored columnar and compressed, and the lineage back to the
+    sources is cut, so a lost executor does not send the job back to them.
+    """
+    path = work_root(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def work_root(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint folder, unique to this call."""
     return f"{checkpoint_root(spark)}/deedflow-{purpose}-{uuid.uuid4().hex[:12]}"
