@@ -78,3 +78,32 @@ def test_apply_changes_equals_rebuild_and_is_idempotent(spark, sf001):
     rebuilt = silver.to_silver(current).select(*NO_TIME).collect()
     assert same_bag(applied, rebuilt) == []
     assert same_bag(again, rebuilt) == []
+
+
+def test_command_line_full_refresh(spark, tmp_dir, capsys):
+    import json
+    import os
+
+    from deedflow.__main__ import main
+    from tests.test_landed_csv import FILES, write_files
+
+    landing = os.path.join(tmp_dir, "landing")
+    write_files(landing, FILES)
+    assert main(["refresh-all", "--landing", landing, "--warehouse", os.path.join(tmp_dir, "wh")]) == 0
+    counts = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert counts["raw_sales"] == 8 and counts["sales_validated"] == 8 and counts["market_summary"] == 6
+
+
+def test_failed_full_refresh_keeps_every_table(spark, tmp_dir):
+    import os
+
+    from tests.test_landed_csv import FILES, write_files
+
+    landing = os.path.join(tmp_dir, "landing")
+    write_files(landing, FILES)
+    store = TableStore(spark, os.path.join(tmp_dir, "wh"))
+    before = jobs.refresh_all(spark, landing, store)
+    with pytest.raises(Exception):
+        jobs.refresh_all(spark, os.path.join(tmp_dir, "no-such-folder"), store)
+    after = {name: store.count(name) for name in before}
+    assert after == before
