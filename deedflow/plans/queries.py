@@ -10,6 +10,7 @@ and Catalyst prunes the columns it does not need.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deedflow.operators import changes, gold, reports, silver
 from deedflow.schemas import BRONZE_SCHEMA
@@ -126,7 +127,9 @@ def market_median_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_towns_by_price(spark: SparkSession, folder: str, year: int = 2023) -> DataFrame:
-    return gold.top_towns_by_price(town_yearly_stats(spark, folder), year=year)
+    """Town statistics are per (town, year), so only the requested year's sales are aggregated."""
+    rows = validated(spark, folder).where(F.col("sale_year") == year)
+    return gold.top_towns_by_price(gold.town_yearly_stats(rows), year=year)
 
 
 # Reports.
