@@ -75,18 +75,21 @@ def _replace_gold(store: TableStore, name: str, df: DataFrame, schema) -> WriteR
 
 
 def refresh_town_stats(spark: SparkSession, store: TableStore, run_ts: dt.datetime | None = None) -> int:
+    """Rebuild town statistics from the validated table; returns its row count."""
     df = gold.town_yearly_stats(_validated(store), run_ts)
     return _replace_gold(store, "town_yearly_stats", df, TOWN_YEARLY_STATS_SCHEMA).rows
 
 
 def refresh_property_trends(spark: SparkSession, store: TableStore, growth: bool = True,
                             run_ts: dt.datetime | None = None) -> int:
+    """Rebuild quarterly trends (``growth=False`` leaves growth NULL); returns its row count."""
     df = gold.property_type_trends(_validated(store), run_ts, growth=growth)
     return _replace_gold(store, "property_type_trends", df, PROPERTY_TYPE_TRENDS_SCHEMA).rows
 
 
 def refresh_price_index(spark: SparkSession, store: TableStore, base_year: int = gold.BASE_YEAR,
                         run_ts: dt.datetime | None = None) -> int:
+    """Rebuild the monthly price index for a base year; returns its row count."""
     df = gold.monthly_price_index(_validated(store), run_ts, base_year=base_year)
     return _replace_gold(store, "monthly_price_index", df, MONTHLY_PRICE_INDEX_SCHEMA).rows
 
