@@ -28,23 +28,19 @@ def run_time(run_ts: dt.datetime | None) -> Column:
     return F.lit(run_ts).cast("timestamp") if run_ts is not None else F.current_timestamp()
 
 
-def parsed_columns(blank_town_ok: bool = False) -> dict[str, Column]:
-    """Typed and derived validated columns from the raw text columns, by name."""
-    return {
-        "list_year": R.parse_int("list_year"),
-        "date_recorded": R.parse_mdy_date("date_recorded"),
-        "town": R.standardize("town"),
-        "address": R.standardize("address", upper=False),
-        "assessed_value": R.parse_money("assessed_value"),
-        "sale_amount": R.parse_money("sale_amount"),
-        "sales_ratio": R.parse_ratio("sales_ratio"),
-        "property_type": R.standardize("property_type"),
-        "residential_type": R.standardize("residential_type"),
-        "is_valid_sale": R.is_valid_sale("sale_amount", "date_recorded", "town",
-                                         blank_town_ok=blank_town_ok),
-        "is_arms_length": R.is_arms_length("non_use_code"),
-        "data_quality_score": R.quality_score("sale_amount", "date_recorded", "town", "address"),
-    }
+def stamp(df: DataFrame, column: str, run_ts: dt.datetime | None = None,
+          source: str | None = None, source_column: str = "source") -> DataFrame:
+    """Add an audit time column (the run's time) and, optionally, a constant source tag."""
+    out = df.withColumn(column, run_time(run_ts))
+    return out.withColumn(source_column, F.lit(source)) if source is not None else out
+
+
+def with_calendar(df: DataFrame, column: str = "date_recorded", prefix: str = "sale") -> DataFrame:
+    """Parse a month/day/year text column in place and add its year, month and quarter."""
+    d = F.col(column)
+    parsed = df.withColumn(column, R.parse_mdy_date(column))
+    return parsed.withColumns({f"{prefix}_year": F.year(d), f"{prefix}_month": F.month(d),
+                               f"{prefix}_quarter": F.quarter(d)})
 
 
 def to_silver(raw: DataFrame, run_ts: dt.datetime | None = None,
