@@ -14,6 +14,29 @@ from pyspark.sql import functions as F
 from deedflow.schemas import SOURCE_COLUMNS
 
 
+REPLICATE_CHUNK = 10_000
+
+
+def replicate(df: DataFrame, times: str, chunk: int = REPLICATE_CHUNK) -> DataFrame:
+    """Each row repeated ``times`` times (the column is dropped); rows with 0 or less vanish.
+
+    A count up to ``chunk`` is expanded in place.  A larger count (a row
+    repeated a huge number of times) is first split into chunk ids, which are
+    spread over tasks, and each task expands its chunks; no task builds an
+    array longer than ``chunk`` or carries all copies of one row.
+    """
+    t = F.col(times).cast("long")
+    small = df.where((t > 0) & (t <= chunk)).withColumn(
+        "_copy", F.explode(F.sequence(F.lit(1).cast("long"), t))).drop("_copy")
+    chunks = df.where(t > chunk).withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((t - 1) / chunk).cast("long"))))
+    big = (chunks.repartition("_chunk")
+           .withColumn("_copy", F.explode(F.sequence(
+               F.lit(1).cast("long"), F.least(F.lit(chunk).cast("long"), t - F.col("_chunk") * chunk))))
+           .drop("_chunk", "_copy"))
+    return small.unionByName(big).drop(times)
+
+
 def _tagged(old: DataFrame, new: DataFrame, columns: list[str]) -> DataFrame:
     o = old.select(*columns, F.lit(1).alias("_old"), F.lit(0).alias("_new"))
     n = new.select(*columns, F.lit(0).alias("_old"), F.lit(1).alias("_new"))
@@ -36,13 +59,10 @@ def change_feed(old: DataFrame, new: DataFrame, columns: list[str] = SOURCE_COLU
     typed = bal.select(
         F.when(diff > 0, F.lit("insert")).otherwise(F.lit("delete")).alias("change_type"),
         *columns,
-        F.abs(diff).cast("int").alias("_times"),
+        F.abs(diff).alias("_times"),
     )
-    # Each surplus row is repeated by a generator inside its task; no row is paired with another.
-    return typed.select(
-        "change_type", *columns,
-        F.explode(F.sequence(F.lit(1), F.col("_times"))).alias("_copy"),
-    ).drop("_copy")
+    # Surplus copies are re-emitted by a generator; no row is paired with another.
+    return replicate(typed, "_times")
 
 
 def changed_keys(old: DataFrame, new: DataFrame, key: str = "serial_number",
@@ -92,9 +112,7 @@ def remove_rows(current: DataFrame, removals: DataFrame, match: list[str]) -> Da
     before = F.coalesce(F.sum("_n").over(w.orderBy(*rest).rowsBetween(Window.unboundedPreceding, -1)),
                         F.lit(0))
     removed = F.greatest(F.lit(0), F.least(F.col("_n"), F.sum("_d").over(w) - before))
-    keep = (F.col("_n") - removed).cast("int")
-    staying = both.select(*match, *rest, "_n", keep.alias("_keep")).where(
-        (F.col("_n") > 0) & (F.col("_keep") > 0))
-    kept = staying.select(*match, *rest, F.explode(F.sequence(F.lit(1), F.col("_keep"))).alias("_copy")
-                          ).drop("_copy").select(*current.columns)
+    keep = F.col("_n") - removed
+    staying = both.select(*match, *rest, "_n", keep.alias("_keep")).where(F.col("_n") > 0)
+    kept = replicate(staying.drop("_n"), "_keep").select(*current.columns)
     return untouched.unionByName(kept)

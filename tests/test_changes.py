@@ -41,3 +41,22 @@ def test_remove_rows_keeps_other_columns(spark):
     rem = spark.createDataFrame([("x",), ("x",), (None,), ("z",)], "k string")
     got = sorted(tuple(r) for r in changes.remove_rows(cur, rem, ["k"]).collect())
     assert got == [("x", 3), ("y", 4)]
+
+
+def test_replicate_small_and_huge_counts(spark):
+    df = spark.createDataFrame([("a", 3), ("b", 0), ("c", 25_001), ("d", 1)], "k string, n long")
+    got = Counter(r.k for r in changes.replicate(df, "n", chunk=1000).collect())
+    assert got == Counter({"a": 3, "c": 25_001, "d": 1})
+    assert changes.replicate(df, "n", chunk=1000).columns == ["k"]
+
+
+def test_feed_with_a_heavily_repeated_row(spark):
+    # Made-up snapshots: one row copied many times appears in the new snapshot only.
+    old = raw_rows(spark, [{"serial_number": "a"}])
+    hot = spark.range(30_000).select(F.lit("h").alias("serial_number"))
+    new = raw_rows(spark, [{"serial_number": "a"}]).unionByName(
+        hot.select(*[F.col("serial_number") if c == "serial_number" else F.lit(None).cast("string").alias(c)
+                     for c in SOURCE_COLUMNS], F.lit(None).cast("timestamp").alias("load_timestamp"),
+                   F.lit("f.csv").alias("source_file")))
+    feed = changes.change_feed(old, new)
+    assert Counter((r.change_type, r.serial_number) for r in feed.collect()) == Counter({("insert", "h"): 30_000})
