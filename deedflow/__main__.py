@@ -76,11 +76,11 @@ def main(argv: list[str] | None = None) -> int:
 
     from deedflow.operators import changes
     from deedflow.plans import jobs
-    from deedflow.schemas import BRONZE_SCHEMA
+    from deedflow.schemas import BRONZE_SCHEMA, TABLE_SCHEMAS
     from deedflow.sources.tables import TableStore
     from deedflow.streaming import incremental
 
-    store = TableStore(spark, args.warehouse) if getattr(args, "warehouse", None) else None
+    store = TableStore(spark, args.warehouse, TABLE_SCHEMAS) if getattr(args, "warehouse", None) else None
     if args.command == "ingest":
         report = jobs.ingest_bronze(spark, args.landing, store, limit=args.limit)
         result = {"rows": report.rows, "top_towns": report.top_towns}

@@ -17,9 +17,8 @@ from deedflow.schemas import BRONZE_SCHEMA
 
 
 def read_raw(spark: SparkSession, folder: str, table: str = "raw_sales") -> DataFrame:
-    """A raw snapshot with the declared raw schema."""
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
-    return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in BRONZE_SCHEMA.fields])
+    """A raw snapshot, read with the declared raw schema (no schema inference pass)."""
+    return spark.read.schema(BRONZE_SCHEMA).parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
 def validated(spark: SparkSession, folder: str, blank_town_ok: bool = False) -> DataFrame:

@@ -64,7 +64,7 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = work_root(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def work_root(spark: SparkSession, purpose: str) -> str:

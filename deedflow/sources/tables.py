@@ -61,9 +61,11 @@ class WriteResult:
 class TableStore:
     """Tables under one root folder (use a shared folder on a cluster)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType] | None = None):
+        """``schemas`` gives known tables' schemas, so reads need no schema inference pass."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schemas = dict(schemas or {})
 
     def _table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -112,6 +114,7 @@ class TableStore:
         paths = self.paths(name)
         if not paths:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
+        schema = schema if schema is not None else self.schemas.get(name)
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(*paths)
 
