@@ -87,14 +87,26 @@ def head_rows(df: DataFrame, limit: int | None = None, order_by: list[str] | Non
     return (df.orderBy(*order_by) if order_by else df).limit(limit)
 
 
-def load_counts(raw: DataFrame, silver: DataFrame) -> DataFrame:
-    """Row counts of the raw table, and of the validated table with its valid rows."""
-    r = raw.agg(F.lit("raw_sales").alias("table_name"), F.count(F.lit(1)).alias("total_records"),
-                F.lit(None).cast("long").alias("valid_records"))
-    s = silver.agg(F.lit("sales_validated").alias("table_name"), F.count(F.lit(1)).alias("total_records"),
-                   F.sum(F.when(F.col("is_valid_sale"), F.lit(1)).otherwise(F.lit(0)))
-                   .cast("long").alias("valid_records"))
-    return r.unionByName(s)
+def load_counts(raw: DataFrame, blank_town_ok: bool = False) -> DataFrame:
+    """Row counts of the raw table, and of the validated table with its valid rows.
+
+    The validated rows are the raw rows with a serial number, so one pass over
+    the raw table gives both rows.
+    """
+    keyed = F.col("serial_number").isNotNull()
+    valid = R.is_valid_sale("sale_amount", "date_recorded", "town", blank_town_ok=blank_town_ok)
+    totals = raw.agg(
+        F.count(F.lit(1)).alias("_raw"),
+        F.sum(F.when(keyed, F.lit(1)).otherwise(F.lit(0))).cast("long").alias("_validated"),
+        F.sum(F.when(keyed & valid, F.lit(1)).otherwise(F.lit(0))).cast("long").alias("_valid"),
+    )
+    rows = F.array(
+        F.struct(F.lit("raw_sales").alias("table_name"), F.col("_raw").alias("total_records"),
+                 F.lit(None).cast("long").alias("valid_records")),
+        F.struct(F.lit("sales_validated").alias("table_name"), F.col("_validated").alias("total_records"),
+                 F.col("_valid").alias("valid_records")),
+    )
+    return totals.select(F.inline(rows))
 
 
 def key_violations(df: DataFrame, keys: list[str]) -> DataFrame:

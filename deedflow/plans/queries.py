@@ -158,8 +158,7 @@ def bronze_top_towns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_counts(spark: SparkSession, folder: str) -> DataFrame:
-    raw = read_raw(spark, folder)
-    return reports.load_counts(raw, silver.to_silver(raw))
+    return reports.load_counts(read_raw(spark, folder))
 
 
 def key_audit(spark: SparkSession, folder: str) -> DataFrame:
