@@ -2,7 +2,7 @@
 
     python -m deedflow refresh-all --landing DIR --warehouse DIR
     python -m deedflow ingest --landing DIR --warehouse DIR [--limit 10000]
-    python -m deedflow refresh-silver --warehouse DIR [--blank-town-ok]
+    python -m deedflow refresh-silver --warehouse DIR [--blank-town-ok] [--partition-by-year]
     python -m deedflow refresh-gold --warehouse DIR [--tables town_yearly_stats,...] [--procedure]
     python -m deedflow apply-changes --warehouse DIR --prior PATH --current PATH
     python -m deedflow stream-bronze --landing DIR --warehouse DIR --checkpoint DIR
@@ -44,6 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     p = sub.add_parser("refresh-silver", help="raw table to the validated table")
     p.add_argument("--warehouse", required=True)
     p.add_argument("--blank-town-ok", action="store_true")
+    p.add_argument("--partition-by-year", action="store_true", help="one folder per sale year")
 
     p = sub.add_parser("refresh-gold", help="validated table to the market tables")
     p.add_argument("--warehouse", required=True)
@@ -86,7 +87,8 @@ def main(argv: list[str] | None = None) -> int:
         result = {"rows": report.rows, "top_towns": report.top_towns}
     elif args.command == "refresh-silver":
         report = jobs.refresh_silver(spark, store.read(jobs.RAW, BRONZE_SCHEMA), store,
-                                     blank_town_ok=args.blank_town_ok)
+                                     blank_town_ok=args.blank_town_ok,
+                                     partition_by_year=args.partition_by_year)
         result = {"total_records": report.total_records, "valid_records": report.valid_records}
     elif args.command == "refresh-gold":
         if args.procedure:

@@ -57,12 +57,18 @@ def ingest_bronze(spark: SparkSession, landing_dir: str, store: TableStore, limi
 
 
 def refresh_silver(spark: SparkSession, raw: DataFrame, store: TableStore, blank_town_ok: bool = False,
-                   run_ts: dt.datetime | None = None) -> SilverReport:
-    """Rebuild the validated table from raw rows; reports total and valid rows."""
+                   run_ts: dt.datetime | None = None, partition_by_year: bool = False) -> SilverReport:
+    """Rebuild the validated table from raw rows; reports total and valid rows.
+
+    ``partition_by_year`` lays the table out in one folder per sale year, so
+    reads that filter on the year skip the other folders (each writing task
+    then writes one file per year it holds).
+    """
     rows = silver.to_silver(raw, run_ts=run_ts, blank_town_ok=blank_town_ok)
     valid = F.sum(F.when(F.col("is_valid_sale"), F.lit(1)).otherwise(F.lit(0)))
     written = store.replace(VALIDATED, conform(rows, SILVER_SCHEMA, table=VALIDATED),
-                            metrics={"valid": valid})
+                            metrics={"valid": valid},
+                            partition_by=["sale_year"] if partition_by_year else None)
     return SilverReport(written.rows, int(written.metrics["valid"] or 0))
 
 

@@ -115,8 +115,10 @@ class TableStore:
         if not paths:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
         schema = schema if schema is not None else self.schemas.get(name)
-        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        return reader.parquet(*paths)
+        if schema is None:
+            return self.spark.read.parquet(*paths)
+        # Partition columns come back last; restore the declared column order.
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
     def has_marker(self, name: str, marker: str) -> bool:
         """Whether a commit with this marker (a batch or change-set id) is live."""

@@ -107,3 +107,19 @@ def test_failed_full_refresh_keeps_every_table(spark, tmp_dir):
         jobs.refresh_all(spark, os.path.join(tmp_dir, "no-such-folder"), store)
     after = {name: store.count(name) for name in before}
     assert after == before
+
+
+def test_year_partitioned_silver_reads_back_the_same_and_prunes(spark, sf001, tmp_dir):
+    raw = read_raw(spark, sf001)
+    flat, parted = TableStore(spark, tmp_dir + "/flat"), TableStore(spark, tmp_dir + "/parted")
+    jobs.refresh_silver(spark, raw, flat)
+    jobs.refresh_silver(spark, raw, parted, partition_by_year=True)
+    a = flat.read(jobs.VALIDATED, SILVER_SCHEMA)
+    b = parted.read(jobs.VALIDATED, SILVER_SCHEMA)
+    assert b.columns == SILVER_SCHEMA.names
+    assert same_bag(a.select(*NO_TIME).collect(), b.select(*NO_TIME).collect()) == []
+    plan = b.where(F.col("sale_year") == 2020)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(sale_year" in plan
+    counts = {r.table_name: r.record_count for r in jobs.counts_frame(
+        spark, {"n": b.where(F.col("sale_year") == 2020).count()}).collect()}
+    assert counts["n"] == a.where(F.col("sale_year") == 2020).count()
