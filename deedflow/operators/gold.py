@@ -39,8 +39,14 @@ def eligible(silver: DataFrame, arms_length: bool = False) -> DataFrame:
 
 
 def exact_mean(total: Column, count: Column) -> Column:
-    """Exact decimal mean; NULL for an empty group."""
-    return F.try_divide(total, count)
+    """Mean of cents-scale money: total / count, NULL for an empty group.
+
+    The total is narrowed to decimal(24,2) first.  Spark then keeps 16
+    fractional digits in the quotient (a wider operand would leave only 6), so
+    rounding the result to cents equals rounding the exact mean for any group
+    below 10^14 rows; with 6 digits a mean such as 3000.0049995 would round up.
+    """
+    return F.try_divide(total.cast("decimal(24,2)"), count)
 
 
 def cents(c: Column) -> Column:

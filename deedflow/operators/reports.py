@@ -25,7 +25,8 @@ def quality_summary(silver: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_records"),
         one(F.col("is_valid_sale")).alias("valid_sales"),
         one(F.col("is_arms_length")).alias("arms_length_sales"),
-        F.round(F.try_divide(F.sum("data_quality_score").cast("decimal(38,0)"),
+        # decimal(20,0) operands keep 18 fractional digits in the quotient, so one rounding.
+        F.round(F.try_divide(F.sum("data_quality_score").cast("decimal(20,0)"),
                              F.count("data_quality_score")), 2).cast("double").alias("avg_quality_score"),
         F.min("date_recorded").alias("earliest_sale"),
         F.max("date_recorded").alias("latest_sale"),
@@ -37,7 +38,8 @@ def quality_distribution(silver: DataFrame) -> DataFrame:
     tiers = silver.groupBy(R.quality_tier("data_quality_score").alias("quality_tier")).agg(
         F.count(F.lit(1)).alias("record_count"))
     total = F.sum("record_count").over(Window.partitionBy())
-    pct = F.round(F.col("record_count").cast("decimal(38,0)") * 100 / total, 2).cast("double")
+    # A narrow decimal numerator keeps 14 fractional digits in the quotient, so one rounding.
+    pct = F.round(F.col("record_count").cast("decimal(20,0)") * 100 / total, 2).cast("double")
     return (tiers.select("quality_tier", "record_count", pct.alias("percentage"),
                          R.tier_rank("quality_tier").alias("_rank"))
             .orderBy("_rank").drop("_rank"))
