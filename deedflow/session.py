@@ -28,15 +28,18 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, checkpoint_dir:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.driver.memory", "8g")
     )
-    if checkpoint_dir:
-        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
+    # A checkpoint folder named by the environment wins; ``checkpoint_dir`` only fills a gap.
+    if checkpoint_dir and not _configured_root(spark):
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
 
+def _configured_root(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() or None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
@@ -44,14 +47,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     setting gets a fresh temporary folder of its own (the local machine is then
     the whole cluster); a cluster session without it is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = _configured_root(spark)
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="deedflow-checkpoints-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="deedflow-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
