@@ -123,3 +123,26 @@ def test_year_partitioned_silver_reads_back_the_same_and_prunes(spark, sf001, tm
     counts = {r.table_name: r.record_count for r in jobs.counts_frame(
         spark, {"n": b.where(F.col("sale_year") == 2020).count()}).collect()}
     assert counts["n"] == a.where(F.col("sale_year") == 2020).count()
+
+
+def test_command_line_apply_changes_and_stream(spark, sf001, tmp_dir, capsys):
+    import json
+    import os
+
+    from deedflow.__main__ import main
+
+    prior, current = os.path.join(sf001, "raw_sales_prior.parquet"), os.path.join(sf001, "raw_sales.parquet")
+    wh = os.path.join(tmp_dir, "wh")
+    store = TableStore(spark, wh)
+    jobs.refresh_silver(spark, read_raw(spark, sf001, "raw_sales_prior"), store)
+    assert main(["apply-changes", "--warehouse", wh, "--prior", prior, "--current", current]) == 0
+    first = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert first["applied"] is True
+    assert first["rows"] == read_raw(spark, sf001).where("serial_number IS NOT NULL").count()
+    assert main(["apply-changes", "--warehouse", wh, "--prior", prior, "--current", current]) == 0
+    assert json.loads(capsys.readouterr().out.strip().splitlines()[-1])["applied"] is False
+
+    raw_dir, sink, ckpt = (os.path.join(tmp_dir, p) for p in ("raw", "sink", "ckpt"))
+    read_raw(spark, sf001).write.parquet(raw_dir)
+    assert main(["stream-silver", "--raw", raw_dir, "--sink", sink, "--checkpoint", ckpt]) == 0
+    assert json.loads(capsys.readouterr().out.strip().splitlines()[-1])["rows"] == first["rows"]
