@@ -146,3 +146,29 @@ def test_command_line_apply_changes_and_stream(spark, sf001, tmp_dir, capsys):
     read_raw(spark, sf001).write.parquet(raw_dir)
     assert main(["stream-silver", "--raw", raw_dir, "--sink", sink, "--checkpoint", ckpt]) == 0
     assert json.loads(capsys.readouterr().out.strip().splitlines()[-1])["rows"] == first["rows"]
+
+
+def test_full_refresh_rerun_changes_only_times(spark, tmp_dir):
+    import os
+
+    from deedflow.schemas import GOLD_TABLES, TABLE_SCHEMAS
+    from tests.test_landed_csv import FILES, write_files
+
+    landing = os.path.join(tmp_dir, "landing")
+    write_files(landing, FILES)
+    store = TableStore(spark, os.path.join(tmp_dir, "wh"), TABLE_SCHEMAS)
+    times = {"load_timestamp", "processed_timestamp", "created_at", "metric_date"}
+
+    def snapshot():
+        out = {}
+        for name in [jobs.RAW, jobs.VALIDATED, *GOLD_TABLES]:
+            df = jobs.read_market_summary(store) if name == "market_summary" else store.read(name)
+            out[name] = df.select(*[c for c in df.columns if c not in times]).collect()
+        return out
+
+    jobs.refresh_all(spark, landing, store)
+    first = snapshot()
+    jobs.refresh_all(spark, landing, store)
+    second = snapshot()
+    for name in first:
+        assert same_bag(first[name], second[name]) == [], name
