@@ -48,3 +48,48 @@ def same_bag(left: list[tuple], right: list[tuple], rel: float = 1e-9) -> list[t
                 bad.append((x, y))
                 break
     return bad
+
+
+def lenient_records(text):
+    """The declared lenient dialect, tokenized by hand: quotes, doubled quotes, line breaks in
+    quotes, ASCII white space around unquoted fields and outside quotes dropped.  A line with
+    nothing but white space is not a record; a quoted empty field is."""
+    records, fields, i, n = [], [], 0, len(text)
+    quoted_in_record = False
+    while i < n:
+        while i < n and text[i] in " \t":
+            i += 1
+        if i < n and text[i] == '"':
+            quoted_in_record = True
+            i += 1
+            buf = []
+            while i < n:
+                if text[i] == '"' and i + 1 < n and text[i + 1] == '"':
+                    buf.append('"')
+                    i += 2
+                elif text[i] == '"':
+                    i += 1
+                    break
+                else:
+                    buf.append(text[i])
+                    i += 1
+            value = "".join(buf).replace("\r\n", "\n")
+            while i < n and text[i] in " \t":
+                i += 1
+        else:
+            start = i
+            while i < n and text[i] not in ",\r\n":
+                i += 1
+            value = text[start:i].strip(" \t")
+        fields.append(value)
+        if i < n and text[i] == ",":
+            i += 1
+            continue
+        if i < n and text[i] == "\r":
+            i += 1
+        if i < n and text[i] == "\n":
+            i += 1
+        if fields != [""] or quoted_in_record:
+            records.append(fields)
+        fields, quoted_in_record = [], False
+    return records
