@@ -60,3 +60,36 @@ def test_feed_with_a_heavily_repeated_row(spark):
                    F.lit("f.csv").alias("source_file")))
     feed = changes.change_feed(old, new)
     assert Counter((r.change_type, r.serial_number) for r in feed.collect()) == Counter({("insert", "h"): 30_000})
+
+
+def test_random_bags_match_counter_arithmetic(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    cell = st.sampled_from([None, "", "a", "b"])
+    row = st.tuples(st.sampled_from([None, "1", "2", "3"]), cell, cell)
+
+    @settings(max_examples=8, deadline=None)
+    @given(st.lists(row, max_size=12), st.lists(row, max_size=12))
+    def check(old_rows, new_rows):
+        def frame(rows):
+            return raw_rows(spark, [{"serial_number": s, "town": t, "address": a} for s, t, a in rows])
+
+        old, new = Counter(old_rows), Counter(new_rows)
+        feed = changes.change_feed(frame(old_rows), frame(new_rows)).collect()
+        got_ins = Counter((r.serial_number, r.town, r.address) for r in feed if r.change_type == "insert")
+        got_del = Counter((r.serial_number, r.town, r.address) for r in feed if r.change_type == "delete")
+        assert got_ins == new - old and got_del == old - new
+
+        keys = {r.serial_number: (r.change_type, r.old_rows, r.new_rows)
+                for r in changes.changed_keys(frame(old_rows), frame(new_rows)).collect()}
+        expected = {}
+        for s in {r[0] for r in old_rows + new_rows if r[0] is not None}:
+            o = Counter(r for r in old_rows if r[0] == s)
+            n = Counter(r for r in new_rows if r[0] == s)
+            if o != n:
+                a, b = sum(o.values()), sum(n.values())
+                expected[s] = ("added" if a == 0 else "removed" if b == 0 else "changed", a, b)
+        assert keys == expected
+
+    check()
