@@ -93,3 +93,21 @@ def test_random_bags_match_counter_arithmetic(spark):
         assert keys == expected
 
     check()
+
+
+def test_remove_rows_is_bag_difference(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    key = st.sampled_from([None, "x", "y", "z"])
+
+    @settings(max_examples=8, deadline=None)
+    @given(st.lists(st.tuples(key, st.integers(0, 3)), max_size=12), st.lists(key, max_size=8))
+    def check(current, removals):
+        cur = spark.createDataFrame(current, "k string, ts int")
+        rem = spark.createDataFrame([(k,) for k in removals], "k string")
+        got = [tuple(r) for r in changes.remove_rows(cur, rem, ["k"]).collect()]
+        assert Counter(k for k, _ in got) == Counter(k for k, _ in current) - Counter(removals)
+        assert not (Counter(got) - Counter(current))
+
+    check()
