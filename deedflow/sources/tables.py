@@ -74,7 +74,13 @@ class TableStore:
         return f"{self._table_dir(name)}/_commits"
 
     def _fs(self, path: str):
-        """The Hadoop file system (and path object) Spark itself reads and writes ``path`` through."""
+        """The Hadoop file system (and path object) Spark itself reads and writes ``path`` through.
+
+        Commit records are a few hundred bytes and must appear atomically
+        (create under a hidden name, then rename), which a Spark write job
+        cannot promise; going through Spark's own Hadoop configuration keeps the
+        same schemes and credentials as the data files.
+        """
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
