@@ -1,9 +1,9 @@
 """Changes between two snapshots of the raw table, compared as bags of source rows.
 
-Both comparisons are one aggregation of the two snapshots unioned with a
-+1/-1 tag, so each distinct row is counted once per side with map-side
-combining (an exact repeated row, however frequent, collapses before the
-shuffle).  Rows are never paired with each other.
+Both comparisons are one aggregation of the two snapshots unioned, each row
+tagged with the side it comes from, so each distinct row is counted per side
+with map-side combining (an exact repeated row, however frequent, collapses
+before the shuffle).  Rows are never paired with each other.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from deedflow.schemas import SOURCE_COLUMNS
 
-
 REPLICATE_CHUNK = 10_000
 
 
