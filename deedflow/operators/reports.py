@@ -97,10 +97,11 @@ def load_counts(raw: DataFrame, blank_town_ok: bool = False) -> DataFrame:
     """
     keyed = F.col("serial_number").isNotNull()
     valid = R.is_valid_sale("sale_amount", "date_recorded", "town", blank_town_ok=blank_town_ok)
+    # Conditional counts (not sums), so an empty table reports 0 rather than NULL.
     totals = raw.agg(
         F.count(F.lit(1)).alias("_raw"),
-        F.sum(F.when(keyed, F.lit(1)).otherwise(F.lit(0))).cast("long").alias("_validated"),
-        F.sum(F.when(keyed & valid, F.lit(1)).otherwise(F.lit(0))).cast("long").alias("_valid"),
+        F.count(F.when(keyed, F.lit(1))).alias("_validated"),
+        F.count(F.when(keyed & valid, F.lit(1))).alias("_valid"),
     )
     rows = F.array(
         F.struct(F.lit("raw_sales").alias("table_name"), F.col("_raw").alias("total_records"),
