@@ -11,6 +11,15 @@ SPACE = r"\t-\r \x85\xa0  -     　"
 #: so equal pieces have equal tokens wherever they stand and can be looked up.
 PIECE = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
+
+def pieces(text: str) -> list[str]:
+    """Divide a text into pieces whose tokens don't depend on their neighbours."""
+    if "  " in text:
+        return PIECE.findall(text)
+    first, *rest = text.split(" ")  # a single space always opens a piece
+    return [first, *(" " + word for word in rest)]
+
+
 #: Pieces longer than this are tokenized each time they occur and not kept.
 KEPT_CHARS = 48
 

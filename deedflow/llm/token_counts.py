@@ -15,7 +15,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from deedflow.llm.chunks import KEPT_CHARS, PIECE, split_special
+from deedflow.llm.chunks import KEPT_CHARS, pieces, split_special
 from deedflow.llm.tables import map_slices, read_table, strings
 
 #: How byte-level vocabularies divide a piece before merging: contractions, letters, digits, the rest.
@@ -78,16 +78,14 @@ class TokenCounter(dict):
 
     def __missing__(self, piece: str) -> int:
         count = sum(self.merged(word.encode()) for word in WORDS.findall(piece))
-        if len(piece) <= KEPT_CHARS:
+        if len(piece) <= KEPT_CHARS and len(self) < self.kept:  # the pieces met first are mostly the frequent ones
             self[piece] = count
         return count
 
     def count(self, text: str) -> int:
         """The number of tokens of a text; special tokens written in it count as one each."""
-        if len(self) > self.kept:
-            self.clear()
         parts = self.special.split(text) if self.special else [text]
-        return len(parts) // 2 + sum(sum(map(self.__getitem__, PIECE.findall(part))) for part in parts[::2])
+        return len(parts) // 2 + sum(sum(map(self.__getitem__, pieces(part))) for part in parts[::2])
 
 
 def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 1024) -> DataFrame:

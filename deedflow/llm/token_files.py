@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deedflow.llm.chunks import KEPT_CHARS, PIECE, split_special
+from deedflow.llm.chunks import KEPT_CHARS, pieces, split_special
 from deedflow.llm.tables import read_table
 from deedflow.session import materialize, work_root
 
@@ -30,38 +31,37 @@ MANIFEST = "part int, file string, n_documents long, n_tokens long"
 class Encoder:
     """Encodes texts with the ``tokenizers`` library, looking up pieces that it has encoded before."""
 
-    def __init__(self, tokenizer_json: str, kept: int = 500_000):
+    def __init__(self, tokenizer_json: str, kept: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         added = self.tokenizer.get_added_tokens_decoder().items()
+        self.code = "H" if self.dtype.itemsize == 2 else "I"
         self.special = split_special([token.content for _, token in added])
         self.ids = {token.content: self.pack([i]) for i, token in added}
         self.kept, self.pieces = kept, {}
 
     def pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.dtype).tobytes()
+        return array(self.code, ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, packed; special tokens written in it become their own ids."""
-        if len(self.pieces) > self.kept:
-            self.pieces = {}
         known, out = self.pieces, []
         for i, part in enumerate(self.special.split(text) if self.special else [text]):
             if i % 2:
                 out.append(self.ids[part])
                 continue
-            pieces = PIECE.findall(part)
-            new = [p for p in set(pieces) if p not in known]
+            found = pieces(part)
+            new = [p for p in set(found) if p not in known]
             if new:
                 coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
                 known.update(zip(new, (self.pack(c.ids) for c in coded)))
-            out.extend(map(known.__getitem__, pieces))
-            for p in new:
-                if len(p) > KEPT_CHARS:
-                    del known[p]
+            out.extend(map(known.__getitem__, found))
+            # The pieces met first are mostly the frequent ones; later ones stay only while there is room.
+            for p in new if len(known) > self.kept else [p for p in new if len(p) > KEPT_CHARS]:
+                del known[p]
         return b"".join(out)
 
 
