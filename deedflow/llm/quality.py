@@ -91,13 +91,11 @@ def judge(docs: DataFrame, forest: Forest | None, least_words: int = 20, most_re
     def make():
         def judged(batch: pa.RecordBatch) -> pa.RecordBatch:
             counts, features = zip(*map(statistics, utf8(batch.column("text"))))
-            counts, score = np.array(counts), np.ones(len(counts))
-            if forest:
-                score = forest.score(np.array(features, float))
-            failed = (counts[:, 0] < least_words) | (100 * counts[:, 4] > most_repeated * counts[:, 0])
+            counts = np.array(counts)
+            failed, kept, score = verdicts(counts, np.array(features, float), forest, least_words, most_repeated)
             columns = [batch.column("doc_id").cast(pa.int64()), *map(pa.array, counts.T)]
             return pa.RecordBatch.from_arrays(
-                [*columns, pa.array(failed), pa.array(~failed & (score >= 0.5)), pa.array(score)], names)
+                [*columns, pa.array(failed), pa.array(kept), pa.array(score)], names)
 
         names = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"]
         return judged
@@ -107,6 +105,26 @@ def judge(docs: DataFrame, forest: Forest | None, least_words: int = 20, most_re
                       "n_repeat_words long, base_failed boolean, kept boolean, score double")
 
 
+def keep_good(docs: DataFrame, forest: Forest | None, least_words: int = 20, most_repeated: int = 30) -> DataFrame:
+    """The rows, with all their columns, that :func:`judge` keeps; nothing is shuffled."""
+    def make():
+        def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
+            counts, features = zip(*map(statistics, utf8(batch.column("text"))))
+            return batch.filter(pa.array(verdicts(np.array(counts), np.array(features, float), forest, least_words, most_repeated)[1]))
+
+        return keep
+
+    return map_slices(docs, make, docs.schema)
+
+
+def verdicts(counts: np.ndarray, features: np.ndarray, forest: Forest | None, least_words: int,
+             most_repeated: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which documents break a limit, which are kept, and the trees' scores."""
+    score = forest.score(features) if forest else np.ones(len(counts))
+    failed = (counts[:, 0] < least_words) | (100 * counts[:, 4] > most_repeated * counts[:, 0])
+    return failed, ~failed & (score >= 0.5), score
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document by trees learned from the labelled ones."""
     docs = read_table(spark, folder, "documents")
