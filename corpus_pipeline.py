@@ -23,10 +23,10 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates; rows without an id stay."""
     found = similarity_join.similar_documents(docs.where("doc_id is not null"))
-    dropped = found.where("component_id <> doc_id").select("doc_id")
+    dropped = found.where("component_id <> doc_id").select(F.col("doc_id").alias("_own"))
     # A repeated row has its own id as component: one of the rows stays.
-    own = F.coalesce("doc_id", F.xxhash64("text"))
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns).withColumn("_own", own).dropDuplicates(["_own"]).drop("_own")
+    named = docs.withColumn("_own", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    return named.join(dropped, "_own", "left_anti").dropDuplicates(["_own"]).select(docs.columns)
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

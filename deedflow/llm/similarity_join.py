@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deedflow.llm.components import connected_components
@@ -30,6 +30,8 @@ from deedflow.session import materialize
 BLOCK = 512
 #: Counters for finding shingles that very many documents share.
 COUNTER_BITS = 22
+#: Places in the bitmap that tells which documents may be in a cluster.
+FILTER_BITS = 26
 
 
 def set_key(members: np.ndarray) -> int | None:
@@ -210,6 +212,32 @@ def spanning_links(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) ->
     return pairs[:, 0], pairs[:, 1]
 
 
+def likely_members(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``node`` and ``text`` of documents whose id may be among ``ids``; most others are left out.
+
+    A hashed bitmap of fixed size (8 MB) goes to the tasks, so that texts which
+    the following join would drop aren't shuffled for it.
+    """
+    def place(column: str) -> Column:
+        return F.xxhash64(column).bitwiseAND((1 << FILTER_BITS) - 1) + 1
+
+    maps = (ids.select(place("node").alias("p")).groupBy(F.bitmap_bucket_number("p").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits")))
+    bits = np.zeros(((1 << FILTER_BITS) >> 15, 4096), np.uint8)
+    for row in maps.collect():
+        bits[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("place").to_numpy() - 1
+            found = shared.value[at >> 15, (at & 32767) >> 3] >> (at & 7) & 1
+            yield batch.select(["node", "text"]).filter(pa.array(found.astype(bool)))
+
+    placed = docs.select(F.col("doc_id").cast("long").alias("node"), "text").select("node", "text", place("node").alias("place"))
+    return placed.mapInArrow(select, "node long, text string")
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Components of documents linked by a Jaccard similarity of ``percent`` or more of their shingle sets.
 
@@ -228,7 +256,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
                                     .select(F.col("other").alias("a"), F.col("key").alias("b")))
     classes = materialize(classes, "set-classes")
     candidates = materialize(classes.join(clusters.select(F.col("node").alias("key"), F.col("root").alias("cluster")), "key"), "candidates")
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(candidates, "node").dropDuplicates(["node"])
+    texts = likely_members(docs, candidates).join(candidates, "node").dropDuplicates(["node"])
     links = materialize(linked_in_blocks(texts, words, percent), "set-links")
     roots = connected_components(links.select("a", "b"))
     counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
