@@ -101,9 +101,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "apply-changes":
         prior = spark.read.schema(BRONZE_SCHEMA).parquet(args.prior)
         current = spark.read.schema(BRONZE_SCHEMA).parquet(args.current)
-        change_id = jobs.write_change_set(store, changes.change_feed(prior, current))
-        applied = jobs.apply_changes(spark, store, store.read("raw_changes"), change_id)
-        result = {"change_set": change_id, "applied": applied, "rows": store.count(jobs.VALIDATED)}
+        change_set = jobs.write_change_set(store, changes.change_feed(prior, current), jobs.snapshot_id(prior))
+        applied = jobs.apply_changes(spark, store, store.read("raw_changes"), change_set)
+        result = {"change_set": [change_set.start, change_set.end], "applied": applied, "rows": store.count(jobs.VALIDATED)}
     elif args.command == "stream-bronze":
         incremental.stream_landed_to_bronze(spark, args.landing, store, args.checkpoint,
                                             max_files_per_trigger=args.max_files).awaitTermination()

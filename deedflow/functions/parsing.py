@@ -12,6 +12,9 @@ from deedflow.schemas import MONEY
 MDY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -58,8 +61,12 @@ def parse_mdy_date(c: Column | str) -> Column:
 
 
 def parse_ratio(c: Column | str) -> Column:
-    """The sales ratio as a finite double (commas not removed); NULL otherwise."""
-    d = _col(c).try_cast("double")
+    """The sales ratio as a finite double (commas not removed); NULL otherwise.
+
+    Only digits with a point and an exponent count: a cast alone also takes ``0.5f`` and ``12D``.
+    """
+    c = _col(c)
+    d = F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 

@@ -29,7 +29,7 @@ def replicate(df: DataFrame, times: str, chunk: int = REPLICATE_CHUNK) -> DataFr
         "_copy", F.explode(F.sequence(F.lit(1).cast("long"), t))).drop("_copy")
     chunks = df.where(t > chunk).withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((t - 1) / chunk).cast("long"))))
-    big = (chunks.repartition("_chunk")
+    big = (chunks.repartition(*chunks.columns)
            .withColumn("_copy", F.explode(F.sequence(
                F.lit(1).cast("long"), F.least(F.lit(chunk).cast("long"), t - F.col("_chunk") * chunk))))
            .drop("_chunk", "_copy"))

@@ -234,7 +234,7 @@ def market_metrics(silver: DataFrame, run_ts: dt.datetime | None = None) -> Data
     valid = F.col("is_valid_sale")
     amount = F.col("sale_amount")
     agg = silver.agg(
-        F.sum(F.when(valid, F.lit(1)).otherwise(F.lit(0))).cast("long").alias("total_sales"),
+        F.count(F.when(valid, F.lit(1))).alias("total_sales"),
         F.sum(F.when(valid, amount)).alias("_vol"),
         F.count(F.when(valid, amount)).alias("_n"),
         F.count_distinct("town").alias("total_towns"),

@@ -19,7 +19,7 @@ from deedflow.operators.silver import invalid_reason_view
 def quality_summary(silver: DataFrame) -> DataFrame:
     """One row: totals, valid and arm's-length counts, mean score, date range."""
     def one(c):
-        return F.sum(F.when(c, F.lit(1)).otherwise(F.lit(0))).cast("long")
+        return F.count(F.when(c, F.lit(1)))
 
     return silver.agg(
         F.count(F.lit(1)).alias("total_records"),

@@ -13,7 +13,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.operators import changes as C
@@ -49,7 +49,8 @@ def ingest_bronze(spark: SparkSession, landing_dir: str, store: TableStore, limi
     ``limit`` keeps only the first records by landing time, file and position
     (None or 0: all).  Returns the row count and the five most frequent raw towns.
     """
-    records = landed_csv.first_records(landed_csv.read_landed(spark, landing_dir), limit)
+    records = (landed_csv.read_first(spark, landing_dir, limit) if limit
+               else landed_csv.read_landed(spark, landing_dir))
     bronze = records.select(*SOURCE_COLUMNS, run_time(run_ts).alias("load_timestamp"), "source_file")
     written = store.replace(RAW, conform(bronze, BRONZE_SCHEMA, table=RAW))
     top = reports.top_values(store.read(RAW), "town", 5).collect()
@@ -62,12 +63,15 @@ def refresh_silver(spark: SparkSession, raw: DataFrame, store: TableStore, blank
 
     ``partition_by_year`` lays the table out in one folder per sale year, so
     reads that filter on the year skip the other folders (each writing task
-    then writes one file per year it holds).
+    then writes one file per year it holds).  The table records which raw
+    snapshot it was built from and by which town rule, for later change sets.
     """
-    rows = silver.to_silver(raw, run_ts=run_ts, blank_town_ok=blank_town_ok)
+    seen = Observation()
+    rows = silver.to_silver(raw.observe(seen, *snapshot_sums(F.lit(1))), run_ts=run_ts, blank_town_ok=blank_town_ok)
     valid = F.sum(F.when(F.col("is_valid_sale"), F.lit(1)).otherwise(F.lit(0)))
     written = store.replace(VALIDATED, conform(rows, SILVER_SCHEMA, table=VALIDATED),
                             metrics={"valid": valid},
+                            state=lambda: {"snapshot": snapshot_name(seen.get), "blank_town_ok": blank_town_ok},
                             partition_by=["sale_year"] if partition_by_year else None)
     return SilverReport(written.rows, int(written.metrics["valid"] or 0))
 
@@ -184,47 +188,56 @@ def counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 
 # Change application.
 
-def change_set_metrics() -> dict:
-    """Aggregates that fingerprint a change set independently of row order."""
-    cols = ["change_type", *SOURCE_COLUMNS]
-    return {"n": F.count(F.lit(1)),
-            "h1": F.sum(F.xxhash64(*cols).cast("decimal(38,0)")),
-            "h2": F.sum(F.hash(*cols).cast("decimal(38,0)"))}
+@dataclass
+class ChangeSet:
+    """The raw snapshots that a change feed leads from and to."""
+    start: str
+    end: str
+
+
+def snapshot_sums(sign: Column) -> list[Column]:
+    """Row count and sum of row hashes over the source columns: they add up over changes."""
+    return [F.sum(sign).alias("n"), F.sum(sign * F.xxhash64(*SOURCE_COLUMNS).cast("decimal(38,0)")).alias("h")]
+
+
+def snapshot_name(sums: dict, start: str = "0:0") -> str:
+    """The name of the snapshot that has these sums more than ``start``."""
+    return ":".join(str(int(a) + int(b or 0)) for a, b in zip(start.split(":"), (sums["n"], sums["h"])))
 
 
-def change_set_id(feed: DataFrame | None = None, observed: dict | None = None) -> str:
-    """Content fingerprint of a change set: from metrics observed while it was written, or computed."""
-    r = observed if observed is not None else feed.agg(
-        *[c.alias(k) for k, c in change_set_metrics().items()]).first().asDict()
-    return f"changes-{r['n']}-{r['h1']}-{r['h2']}"
+def snapshot_id(raw: DataFrame) -> str:
+    """Names the rows of a raw snapshot by their content, in whatever order."""
+    return snapshot_name(raw.agg(*snapshot_sums(F.lit(1))).first().asDict())
 
 
-def write_change_set(store: TableStore, feed: DataFrame, name: str = "raw_changes") -> str:
-    """Store a change feed as a table and return its fingerprint (observed during the write)."""
-    written = store.replace(name, feed, metrics=change_set_metrics())
-    return change_set_id(observed=written.metrics)
+def write_change_set(store: TableStore, feed: DataFrame, start: str, name: str = "raw_changes") -> ChangeSet:
+    """Store the change feed that leads on from snapshot ``start``; return where it leads."""
+    sign = F.when(F.col("change_type") == "insert", 1).otherwise(-1)
+    written = store.replace(name, feed, metrics=dict(zip("nh", snapshot_sums(sign))))
+    return ChangeSet(start, snapshot_name(written.metrics, start))
 
 
-def apply_changes(spark: SparkSession, store: TableStore, feed: DataFrame, change_id: str | None = None,
+def apply_changes(spark: SparkSession, store: TableStore, feed: DataFrame, change_set: ChangeSet,
                   run_ts: dt.datetime | None = None, table: str = VALIDATED) -> bool:
     """Apply a raw change feed to the validated table instead of rebuilding it.
 
     Each delete removes one validated row built from that source row; each
     insert with a serial number adds its validated row (stamped with the run
-    time).  Untouched rows keep their timestamps.  A change set already applied
-    (same ``change_id``) is skipped, so re-applying changes nothing.  Returns
-    whether the set was applied.
+    time).  Untouched rows keep their timestamps, and the town rule is the one
+    the table was built with.  A change set is applied only to the snapshot it
+    starts from, so one already applied, or out of turn, changes nothing.
+    Returns whether it was applied.
     """
-    change_id = change_id or change_set_id(feed)
-    if store.has_marker(table, change_id):
+    state = store.state(table)
+    if state.get("snapshot") != change_set.start or change_set.start == change_set.end:
         return False
     current = store.read(table, SILVER_SCHEMA)
-    deletes = silver.to_silver(feed.where(F.col("change_type") == "delete").select(*SOURCE_COLUMNS,
-                               F.lit(None).cast("timestamp").alias("load_timestamp"),
-                               F.lit(None).cast("string").alias("source_file")))
-    inserts = silver.to_silver(feed.where(F.col("change_type") == "insert").select(*SOURCE_COLUMNS,
-                               F.lit(None).cast("timestamp").alias("load_timestamp"),
-                               F.lit(None).cast("string").alias("source_file")), run_ts=run_ts)
+    deletes, inserts = (
+        silver.to_silver(feed.where(F.col("change_type") == kind).select(
+            *SOURCE_COLUMNS, F.lit(None).cast("timestamp").alias("load_timestamp"), F.lit(None).cast("string").alias("source_file")),
+            run_ts=run_ts, blank_town_ok=state["blank_town_ok"])
+        for kind in ("delete", "insert"))
     kept = C.remove_rows(current, deletes, [c for c in SILVER_SCHEMA.names if c != "processed_timestamp"])
-    store.replace(table, conform(kept.unionByName(inserts), SILVER_SCHEMA, table=table), marker=change_id)
+    store.replace(table, conform(kept.unionByName(inserts), SILVER_SCHEMA, table=table),
+                  state=lambda: {**state, "snapshot": change_set.end})
     return True

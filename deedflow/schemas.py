@@ -45,7 +45,6 @@ SOURCE_COLUMNS = [
     "location",
 ]
 
-HEADER_TO_COLUMN = dict(zip(SOURCE_HEADERS, SOURCE_COLUMNS))
 
 SOURCE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in SOURCE_COLUMNS])
 

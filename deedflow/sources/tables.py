@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -134,7 +135,12 @@ class TableStore:
         """Rows of the current table, as recorded by its commits."""
         return sum(int(r["row_count"] or 0) for r in self._live_commits(name))
 
-    def _commit(self, name: str, kind: str, path: str, marker: str | None, rows: int) -> None:
+    def state(self, name: str) -> dict:
+        """What the job that wrote the current version recorded about it."""
+        live = self._live_commits(name)
+        return live[0].get("state") or {} if live else {}
+
+    def _commit(self, name: str, kind: str, path: str, marker: str | None, rows: int, state: dict | None) -> None:
         """Publish a written data folder: write the record under a hidden name, then rename it.
 
         The rename makes the record appear whole or not at all.
@@ -142,7 +148,7 @@ class TableStore:
         now = dt.datetime.now(dt.timezone.utc)
         commit_id = uuid.uuid4().hex
         record = {"committed_at": now.strftime("%Y-%m-%dT%H:%M:%S.%fZ"), "commit_id": commit_id,
-                  "kind": kind, "path": path, "marker": marker, "row_count": rows}
+                  "kind": kind, "path": path, "marker": marker, "row_count": rows, "state": state}
         log = self._log_dir(name)
         fs, final = self._fs(f"{log}/{now.strftime('%Y%m%dT%H%M%S%f')}-{commit_id}.json")
         _, staging = self._fs(f"{log}/.{commit_id}.json.tmp")
@@ -155,7 +161,8 @@ class TableStore:
             raise IOError(f"could not publish commit {final}")
 
     def _write(self, name: str, df: DataFrame, kind: str, marker: str | None,
-               partition_by: list[str] | None, metrics: dict | None = None) -> WriteResult:
+               partition_by: list[str] | None, metrics: dict | None = None,
+               state: Callable[[], dict] | None = None) -> WriteResult:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         path = f"{self._table_dir(name)}/{kind}-{stamp}-{uuid.uuid4().hex[:8]}"
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
@@ -166,16 +173,18 @@ class TableStore:
         writer.parquet(path)
         observed = obs.get
         rows = int(observed["rows"])
-        self._commit(name, kind, path, marker, rows)
+        self._commit(name, kind, path, marker, rows, state() if state else None)
         return WriteResult(name, path, rows, metrics={k: observed[k] for k in (metrics or {})})
 
     def replace(self, name: str, df: DataFrame, marker: str | None = None,
-                partition_by: list[str] | None = None, metrics: dict | None = None) -> WriteResult:
+                partition_by: list[str] | None = None, metrics: dict | None = None,
+                state: Callable[[], dict] | None = None) -> WriteResult:
         """Write a new version of the table and make it current only when the write succeeded.
 
-        ``metrics`` are extra aggregate columns observed during the write itself.
+        ``metrics`` are extra aggregate columns observed during the write itself;
+        ``state`` is called after the write for facts to record with the version.
         """
-        return self._write(name, df, "replace", marker, partition_by, metrics)
+        return self._write(name, df, "replace", marker, partition_by, metrics, state)
 
     def append(self, name: str, df: DataFrame, marker: str) -> WriteResult:
         """Add a batch of rows once: a batch whose marker is already committed is skipped."""

@@ -70,7 +70,8 @@ def test_apply_changes_equals_rebuild_and_is_idempotent(spark, sf001):
     store = runs.fresh_store(spark)
     jobs.refresh_silver(spark, prior, store)
     feed = changes.change_feed(prior, current).cache()
-    cid = jobs.change_set_id(feed)
+    cid = jobs.write_change_set(store, feed, jobs.snapshot_id(prior))
+    assert cid.end == jobs.snapshot_id(current)
     assert jobs.apply_changes(spark, store, feed, cid)
     applied = store.read(jobs.VALIDATED).select(*NO_TIME).collect()
     assert not jobs.apply_changes(spark, store, feed, cid)
@@ -80,6 +81,49 @@ def test_apply_changes_equals_rebuild_and_is_idempotent(spark, sf001):
     assert same_bag(again, rebuilt) == []
 
 
+def sale(number, town="Avon"):
+    return {"serial_number": number, "date_recorded": "04/14/2021", "town": town, "sale_amount": "5000"}
+
+
+def apply_snapshots(spark, store, snapshots):
+    """Change sets between successive snapshots, with their feeds."""
+    out = []
+    for i, (a, b) in enumerate(zip(snapshots, snapshots[1:])):
+        name = f"changes_{i}"
+        out.append((name, jobs.write_change_set(store, changes.change_feed(a, b), jobs.snapshot_id(a), name)))
+    return out
+
+
+def test_change_sets_apply_only_to_the_snapshot_they_start_from(spark):
+    from tests.helpers import raw_rows
+
+    # The same row is added twice, in two successive snapshots: the change sets have equal rows.
+    snapshots = [raw_rows(spark, [sale("1")] + [sale("2")] * n) for n in range(3)]
+    store = runs.fresh_store(spark)
+    jobs.refresh_silver(spark, snapshots[0], store)
+    first, second = apply_snapshots(spark, store, snapshots)
+    rows = []
+    for name, change_set in (first, second, first, second):
+        jobs.apply_changes(spark, store, store.read(name), change_set)
+        rows.append(store.read(jobs.VALIDATED).count())
+    assert rows == [2, 3, 3, 3]
+
+
+def test_changes_follow_the_town_rule_and_keep_timestamps(spark):
+    import datetime as dt
+
+    from tests.helpers import raw_rows
+
+    before = raw_rows(spark, [sale("1"), sale("2", town=" ")])
+    after = raw_rows(spark, [sale("1"), sale("3")])
+    store = runs.fresh_store(spark)
+    jobs.refresh_silver(spark, before, store, blank_town_ok=True, run_ts=dt.datetime(2024, 1, 1))
+    ((name, change_set),) = apply_snapshots(spark, store, [before, after])
+    assert jobs.apply_changes(spark, store, store.read(name), change_set, run_ts=dt.datetime(2024, 2, 1))
+    months = {r.serial_number: r.processed_timestamp.month for r in store.read(jobs.VALIDATED).collect()}
+    assert months == {"1": 1, "3": 2}
+
+
 def test_command_line_full_refresh(spark, tmp_dir, capsys):
     import json
     import os
