@@ -17,7 +17,7 @@ def pieces(text: str) -> list[str]:
     if "  " in text:
         return PIECE.findall(text)
     first, *rest = text.split(" ")  # a single space always opens a piece
-    return [first, *(" " + word for word in rest)]
+    return [first, *map(" ".__add__, rest)]
 
 
 #: Pieces longer than this are tokenized each time they occur and not kept.

@@ -31,7 +31,7 @@ MANIFEST = "part int, file string, n_documents long, n_tokens long"
 class Encoder:
     """Encodes texts with the ``tokenizers`` library, looking up pieces that it has encoded before."""
 
-    def __init__(self, tokenizer_json: str, kept: int = 800_000):
+    def __init__(self, tokenizer_json: str, kept: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         from tokenizers import Tokenizer
 
