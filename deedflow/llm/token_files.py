@@ -13,6 +13,7 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ MANIFEST = "part int, file string, n_documents long, n_tokens long"
 class Encoder:
     """Encodes texts with the ``tokenizers`` library, looking up pieces that it has encoded before."""
 
-    def __init__(self, tokenizer_json: str, kept: int = 1_500_000):
+    def __init__(self, tokenizer_json: str, kept: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already
         from tokenizers import Tokenizer
 
@@ -54,7 +55,7 @@ class Encoder:
                 out.append(self.ids[part])
                 continue
             found = pieces(part)
-            new = [p for p in set(found) if p not in known]
+            new = list(set(found).difference(known))
             if new:
                 coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
                 known.update(zip(new, (self.pack(c.ids) for c in coded)))
@@ -65,6 +66,12 @@ class Encoder:
         return b"".join(out)
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer_json: str) -> Encoder:
+    """The encoder of this Python worker: tasks that it runs one after another share the pieces met so far."""
+    return Encoder(tokenizer_json)
+
+
 class SequenceWriter:
     """Writes documents' ids one after another into one file of equal-length sequences."""
 
@@ -150,7 +157,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, uri: str, length: in
         spec = spark.sparkContext.broadcast(file.read())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer = Encoder(spec.value), None
+        encoder, writer = shared_encoder(spec.value), None
         part = TaskContext.get().partitionId()
         name = f"{uri}/tokens-{part:06d}-{uuid.uuid4().hex[:8]}.arrow"
         end = encoder.pack([end_id])
