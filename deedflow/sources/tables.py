@@ -19,6 +19,7 @@ Writers are assumed to be one job at a time per table.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import uuid
 from collections.abc import Callable
@@ -28,8 +29,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-class KeyViolation(ValueError):
-    """A NULL reached a key column of a table."""
+
+def marker_digest(marker: str | None) -> str:
+    """A marker's form in file names; ``none`` for a commit without one."""
+    return "none" if marker is None else hashlib.sha256(marker.encode("utf-8")).hexdigest()
 
 
 def conform(df: DataFrame, schema: T.StructType, keys: list[str] | None = None,
@@ -86,35 +89,33 @@ class TableStore:
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
-    def commits(self, name: str) -> list[dict]:
-        """The table's commit records, oldest first (read on the driver; each is one small file)."""
+    def _live_commits(self, name: str) -> list[str]:
+        """Names of the latest ``replace`` record and of all after it, oldest first.
+
+        A name holds the commit's time, data folder and marker digest, so one
+        listing of the log tells these without opening any record.
+        """
         fs, log = self._fs(self._log_dir(name))
         if not fs.exists(log):
             return []
-        records = []
-        for status in fs.listStatus(log):
-            fname = status.getPath().getName()
-            if not fname.endswith(".json"):
-                continue
-            stream = fs.open(status.getPath())
-            try:
-                reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                    self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-                records.append(json.loads(reader.readLine()))
-            finally:
-                stream.close()
-        return sorted(records, key=lambda r: (r["committed_at"], r["commit_id"]))
-
-    def _live_commits(self, name: str) -> list[dict]:
-        rows = self.commits(name)
-        last_replace = max((i for i, r in enumerate(rows) if r["kind"] == "replace"), default=0)
-        return rows[last_replace:]
+        names = sorted(status.getPath().getName() for status in fs.listStatus(log))
+        records = [n for n in names if n.endswith(".json")]
+        return records[max((i for i, n in enumerate(records) if ".replace-" in n), default=0):]
+
+    def _record(self, name: str, commit: str) -> dict:
+        fs, path = self._fs(f"{self._log_dir(name)}/{commit}")
+        stream = fs.open(path)
+        try:
+            java = self.spark.sparkContext._jvm.java.io
+            return json.loads(java.BufferedReader(java.InputStreamReader(stream, "UTF-8")).readLine())
+        finally:
+            stream.close()
 
     def exists(self, name: str) -> bool:
         return bool(self._live_commits(name))
 
     def paths(self, name: str) -> list[str]:
-        return [r["path"] for r in self._live_commits(name)]
+        return [f"{self._table_dir(name)}/{commit.split('.')[1]}" for commit in self._live_commits(name)]
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The current rows of a table."""
@@ -128,30 +129,30 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
     def has_marker(self, name: str, marker: str) -> bool:
-        """Whether a commit with this marker (a batch or change-set id) is live."""
-        return any(r["marker"] == marker for r in self._live_commits(name))
+        """Whether a commit with this marker (a batch id) is live."""
+        return any(commit.split(".")[2] == marker_digest(marker) for commit in self._live_commits(name))
 
     def count(self, name: str) -> int:
-        """Rows of the current table, as recorded by its commits."""
-        return sum(int(r["row_count"] or 0) for r in self._live_commits(name))
+        """Rows of the current table, as its latest commit recorded them."""
+        live = self._live_commits(name)
+        return self._record(name, live[-1])["total_rows"] if live else 0
 
     def state(self, name: str) -> dict:
         """What the job that wrote the current version recorded about it."""
         live = self._live_commits(name)
-        return live[0].get("state") or {} if live else {}
+        return self._record(name, live[0])["state"] or {} if live else {}
 
-    def _commit(self, name: str, kind: str, path: str, marker: str | None, rows: int, state: dict | None) -> None:
+    def _commit(self, name: str, kind: str, folder: str, marker: str | None, rows: int, state: dict | None) -> None:
         """Publish a written data folder: write the record under a hidden name, then rename it.
 
         The rename makes the record appear whole or not at all.
         """
-        now = dt.datetime.now(dt.timezone.utc)
-        commit_id = uuid.uuid4().hex
-        record = {"committed_at": now.strftime("%Y-%m-%dT%H:%M:%S.%fZ"), "commit_id": commit_id,
-                  "kind": kind, "path": path, "marker": marker, "row_count": rows, "state": state}
+        total = rows + (self.count(name) if kind == "append" else 0)
+        record = {"marker": marker, "row_count": rows, "total_rows": total, "state": state}
+        now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         log = self._log_dir(name)
-        fs, final = self._fs(f"{log}/{now.strftime('%Y%m%dT%H%M%S%f')}-{commit_id}.json")
-        _, staging = self._fs(f"{log}/.{commit_id}.json.tmp")
+        fs, final = self._fs(f"{log}/{now}.{folder}.{marker_digest(marker)}.json")
+        _, staging = self._fs(f"{log}/.{folder}.tmp")
         out = fs.create(staging, False)
         try:
             out.write(bytearray((json.dumps(record) + "\n").encode("utf-8")))
@@ -164,7 +165,8 @@ class TableStore:
                partition_by: list[str] | None, metrics: dict | None = None,
                state: Callable[[], dict] | None = None) -> WriteResult:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        path = f"{self._table_dir(name)}/{kind}-{stamp}-{uuid.uuid4().hex[:8]}"
+        folder = f"{kind}-{stamp}-{uuid.uuid4().hex[:8]}"
+        path = f"{self._table_dir(name)}/{folder}"
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         extra = [c.alias(k) for k, c in (metrics or {}).items()]
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows"), *extra).write.mode("errorifexists")
@@ -173,7 +175,7 @@ class TableStore:
         writer.parquet(path)
         observed = obs.get
         rows = int(observed["rows"])
-        self._commit(name, kind, path, marker, rows, state() if state else None)
+        self._commit(name, kind, folder, marker, rows, state() if state else None)
         return WriteResult(name, path, rows, metrics={k: observed[k] for k in (metrics or {})})
 
     def replace(self, name: str, df: DataFrame, marker: str | None = None,

@@ -33,6 +33,20 @@ def test_append_is_once_per_marker(spark, tmp_dir):
     assert [tuple(r) for r in store.read("t").collect()] == [("z", 9)]
 
 
+def test_lookups_after_many_appends_open_no_older_record(spark, tmp_dir, monkeypatch):
+    store = TableStore(spark, tmp_dir)
+    store.replace("t", frame(spark, [("a", 0)]), state=lambda: {"built": "first"})
+    for i in range(1, 6):
+        store.append("t", frame(spark, [("b", i)]), f"batch-{i}")
+    opened, record = [], store._record
+    monkeypatch.setattr(store, "_record", lambda name, commit: opened.append(commit) or record(name, commit))
+    assert store.has_marker("t", "batch-1") and not store.has_marker("t", "batch-6")
+    assert sorted(r.v for r in store.read("t").collect()) == list(range(6))
+    assert not opened
+    assert store.count("t") == 6 and store.state("t") == {"built": "first"}
+    assert len(opened) == 2
+
+
 def test_missing_table(spark, tmp_dir):
     store = TableStore(spark, tmp_dir)
     assert not store.exists("nothing")
