@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from deedflow.operators.median import approx_median, exact_median, exact_median_from_counts
 from deedflow.operators.silver import run_time
-from deedflow.session import materialize
 from deedflow.schemas import MONEY, VOLUME
 
 BASE_YEAR = 2001
@@ -60,17 +59,13 @@ def pct_change(now: Column, before: Column) -> Column:
 
 
 def _amount_counts(rows: DataFrame, keys: list[Column], extra_aggs: list[Column]) -> DataFrame:
-    """Rows counted per (group, sale amount), with extra partial sums, materialized.
+    """Rows counted per (group, sale amount), with extra partial sums.
 
     Everything later (counts, sums, min, max, the median) derives from these
-    pre-aggregated rows, so the validated rows are shuffled once, keyed by group
-    and amount, which also spreads a hot group over many tasks.  The result is
-    written under the shared checkpoint folder: the median reads it twice, and
-    the lineage back to the raw text is cut (a lost executor does not send the
-    job back to the source files).
+    pre-aggregated rows, keyed by group and amount, which spreads a hot group
+    over many tasks.
     """
-    pre = rows.groupBy(*keys, F.col("sale_amount")).agg(F.count(F.lit(1)).alias("_n"), *extra_aggs)
-    return materialize(pre, "amount-counts")
+    return rows.groupBy(*keys, F.col("sale_amount")).agg(F.count(F.lit(1)).alias("_n"), *extra_aggs)
 
 
 def town_yearly_stats(silver: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:

@@ -24,8 +24,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from deedflow.session import materialize
-
 _UNBOUNDED = Window.unboundedPreceding
 _CURRENT = Window.currentRow
 
@@ -117,11 +115,10 @@ def exact_median_from_counts(counts: DataFrame, keys: list[str], value: str, cou
 def exact_median(df: DataFrame, keys: list[str], value: str, out: str = "median") -> DataFrame:
     """Exact median of a decimal column per group (NULL values ignored; groups of only NULLs absent).
 
-    The (group, value) counts are written under the shared checkpoint folder,
-    as the median reads them twice.
+    The plan reads ``df`` twice: once for the buckets and once, with only the
+    keys and the value, for the values of the middle buckets.
     """
-    counts = materialize(df.where(F.col(value).isNotNull())
-                         .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt")), "value-counts")
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
     return exact_median_from_counts(counts, keys, value, "_cnt", out).select(*keys, out)
 
 
