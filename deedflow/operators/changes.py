@@ -1,14 +1,14 @@
 """Changes between two snapshots of the raw table, compared as bags of source rows.
 
-Both comparisons are one aggregation of the two snapshots unioned, each row
-tagged with the side it comes from, so each distinct row is counted per side
-with map-side combining (an exact repeated row, however frequent, collapses
-before the shuffle).  Rows are never paired with each other.
+The snapshots are unioned, each row tagged with the side it comes from, and
+counted by a digest of the row, so that unchanged rows are shuffled as a few
+numbers and an exact repeated row, however frequent, is combined before the
+shuffle.  Only rows whose counts differ are fetched with their text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedflow.schemas import SOURCE_COLUMNS
@@ -36,16 +36,19 @@ def replicate(df: DataFrame, times: str, chunk: int = REPLICATE_CHUNK) -> DataFr
     return small.unionByName(big).drop(times)
 
 
+def row_hash(columns: list[str], seed: int = 0) -> Column:
+    """A 64-bit hash of a row.  Hashing skips NULLs, so it also covers which columns are NULL."""
+    return F.xxhash64(F.lit(seed), *columns, *(F.col(c).isNull() for c in columns))
+
+
+#: Two independent hashes, 128 bits, stand for a row.
+DIGEST = ["_digest", "_digest2"]
+
+
 def _tagged(old: DataFrame, new: DataFrame, columns: list[str]) -> DataFrame:
     o = old.select(*columns, F.lit(1).alias("_old"), F.lit(0).alias("_new"))
     n = new.select(*columns, F.lit(0).alias("_old"), F.lit(1).alias("_new"))
-    return o.unionByName(n)
-
-
-def row_balance(old: DataFrame, new: DataFrame, columns: list[str] = SOURCE_COLUMNS) -> DataFrame:
-    """Per distinct row: how often it occurs in the old and in the new snapshot."""
-    return _tagged(old, new, columns).groupBy(*columns).agg(
-        F.sum("_old").cast("long").alias("old_rows"), F.sum("_new").cast("long").alias("new_rows"))
+    return o.unionByName(n).withColumns({name: row_hash(columns, seed) for seed, name in enumerate(DIGEST)})
 
 
 def change_feed(old: DataFrame, new: DataFrame, columns: list[str] = SOURCE_COLUMNS) -> DataFrame:
@@ -53,12 +56,14 @@ def change_feed(old: DataFrame, new: DataFrame, columns: list[str] = SOURCE_COLU
 
     Old minus deletes plus inserts equals new, as bags.  NULL equals NULL.
     """
-    bal = row_balance(old, new, columns).where(F.col("old_rows") != F.col("new_rows"))
-    diff = F.col("new_rows") - F.col("old_rows")
-    typed = bal.select(
-        F.when(diff > 0, F.lit("insert")).otherwise(F.lit("delete")).alias("change_type"),
+    rows = _tagged(old, new, columns)
+    surplus = F.sum(F.col("_new") - F.col("_old"))
+    differing = rows.groupBy(*DIGEST).agg(surplus.alias("_more")).where("_more <> 0").select(*DIGEST)
+    found = rows.join(differing, DIGEST, "left_semi").groupBy(*columns).agg(surplus.alias("_more")).where("_more <> 0")
+    typed = found.select(
+        F.when(F.col("_more") > 0, F.lit("insert")).otherwise(F.lit("delete")).alias("change_type"),
         *columns,
-        F.abs(diff).alias("_times"),
+        F.abs("_more").alias("_times"),
     )
     # Surplus copies are re-emitted by a generator; no row is paired with another.
     return replicate(typed, "_times")
@@ -68,12 +73,13 @@ def changed_keys(old: DataFrame, new: DataFrame, key: str = "serial_number",
                  columns: list[str] = SOURCE_COLUMNS) -> DataFrame:
     """Per key whose bag of rows differs: 'added', 'removed' or 'changed', with row counts.
 
-    NULL keys are ignored.  The second aggregation runs on distinct rows and is
-    partially aggregated per task, so a key with very many rows is combined
-    before its shuffle.
+    NULL keys are ignored.  Rows are told apart by their digests.  The second
+    aggregation runs on distinct rows and is partially aggregated per task, so
+    a key with very many rows is combined before its shuffle.
     """
-    bal = row_balance(old.where(F.col(key).isNotNull()), new.where(F.col(key).isNotNull()), columns)
-    per_key = bal.groupBy(key).agg(
+    rows = _tagged(old.where(F.col(key).isNotNull()), new.where(F.col(key).isNotNull()), columns)
+    counted = rows.groupBy(key, *DIGEST).agg(F.sum("_old").alias("old_rows"), F.sum("_new").alias("new_rows"))
+    per_key = counted.groupBy(key).agg(
         F.sum("old_rows").cast("long").alias("old_rows"),
         F.sum("new_rows").cast("long").alias("new_rows"),
         F.max(F.col("old_rows") != F.col("new_rows")).alias("_differs"),
@@ -83,22 +89,23 @@ def changed_keys(old: DataFrame, new: DataFrame, key: str = "serial_number",
     return per_key.select(key, kind.alias("change_type"), "old_rows", "new_rows")
 
 
-def remove_rows(current: DataFrame, removals: DataFrame, match: list[str]) -> DataFrame:
+def remove_rows(current: DataFrame, removals: DataFrame, match: list[str], key: str) -> DataFrame:
     """``current`` minus ``removals`` as bags, matching rows on the ``match`` columns.
 
     For every row of ``removals`` one matching row of ``current`` is removed;
     other columns of ``current`` (such as a timestamp) are kept on the rows that
-    stay.  Rows with no match among the removals pass through an anti-join
-    untouched (broadcast by adaptive execution when the removals are small, so
-    the bulk of the table is not shuffled).  Only matching rows are counted per
-    distinct value, which also combines a row repeated very often before its
-    shuffle, and are then re-expanded.
+    stay.  ``key``, one of the ``match`` columns, splits the table first: rows
+    whose key has no removals pass through an anti-join on that column alone
+    (broadcast by adaptive execution when the removals are small, so the bulk
+    of the table is not shuffled).  Only the other rows are compared on all
+    columns: they are counted per distinct value, which also combines a row
+    repeated very often before its shuffle, and are then re-expanded.
     """
     rest = [c for c in current.columns if c not in match]
-    images = removals.select(*match).distinct()
-    on = [current[c].eqNullSafe(images[c]) for c in match]
-    untouched = current.join(images, on=on, how="left_anti")
-    affected = current.join(images, on=on, how="left_semi")
+    keys = removals.select(F.col(key).alias("_key")).distinct()
+    same_key = current[key].eqNullSafe(keys["_key"])
+    untouched = current.join(keys, same_key, "left_anti")
+    affected = current.join(keys, same_key, "left_semi")
 
     have = affected.groupBy(*match, *rest).agg(F.count(F.lit(1)).alias("_n"),
                                                F.lit(0).cast("long").alias("_d"))

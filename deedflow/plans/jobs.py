@@ -197,7 +197,7 @@ class ChangeSet:
 
 def snapshot_sums(sign: Column) -> list[Column]:
     """Row count and sum of row hashes over the source columns: they add up over changes."""
-    return [F.sum(sign).alias("n"), F.sum(sign * F.xxhash64(*SOURCE_COLUMNS).cast("decimal(38,0)")).alias("h")]
+    return [F.sum(sign).alias("n"), F.sum(sign * C.row_hash(SOURCE_COLUMNS).cast("decimal(38,0)")).alias("h")]
 
 
 def snapshot_name(sums: dict, start: str = "0:0") -> str:
@@ -237,7 +237,7 @@ def apply_changes(spark: SparkSession, store: TableStore, feed: DataFrame, chang
             *SOURCE_COLUMNS, F.lit(None).cast("timestamp").alias("load_timestamp"), F.lit(None).cast("string").alias("source_file")),
             run_ts=run_ts, blank_town_ok=state["blank_town_ok"])
         for kind in ("delete", "insert"))
-    kept = C.remove_rows(current, deletes, [c for c in SILVER_SCHEMA.names if c != "processed_timestamp"])
+    kept = C.remove_rows(current, deletes, [c for c in SILVER_SCHEMA.names if c != "processed_timestamp"], "serial_number")
     store.replace(table, conform(kept.unionByName(inserts), SILVER_SCHEMA, table=table),
                   state=lambda: {**state, "snapshot": change_set.end})
     return True

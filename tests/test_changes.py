@@ -5,6 +5,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from deedflow.operators import changes
+from deedflow.plans import jobs
 from deedflow.plans.queries import read_raw
 from deedflow.schemas import SOURCE_COLUMNS
 from tests.helpers import raw_rows
@@ -25,6 +26,28 @@ def test_hand_built_feed(spark):
     assert keys == {"a": ("changed", 2, 1), "b": ("removed", 1, 0), "c": ("added", 0, 1)}
 
 
+def test_value_that_moves_to_an_empty_column_is_a_change(spark):
+    old = raw_rows(spark, [{"serial_number": "a", "assessor_remarks": "x", "opm_remarks": None}])
+    new = raw_rows(spark, [{"serial_number": "a", "assessor_remarks": None, "opm_remarks": "x"}])
+    feed = changes.change_feed(old, new).collect()
+    assert {(r.change_type, r.assessor_remarks, r.opm_remarks) for r in feed} == {("delete", "x", None), ("insert", None, "x")}
+    assert [r.change_type for r in changes.changed_keys(old, new).collect()] == ["changed"]
+    assert jobs.snapshot_id(old) != jobs.snapshot_id(new)
+
+
+def test_unchanged_rows_are_not_shuffled_with_their_text(spark, sf001):
+    keys = changes.changed_keys(read_raw(spark, sf001, "raw_sales_prior"), read_raw(spark, sf001))
+    plan = keys._jdf.queryExecution().executedPlan().toString()
+    assert all("remarks" not in line for line in plan.splitlines() if "Exchange" in line or "HashAggregate" in line)
+
+
+def test_rows_that_share_a_key_with_removals_stay(spark):
+    current = spark.createDataFrame([("s", "a", 1), ("s", "b", 2), ("s", "b", 3), ("t", "a", 4)], "k string, v string, ts int")
+    removals = spark.createDataFrame([("s", "b"), ("t", "z")], "k string, v string")
+    got = sorted(tuple(r) for r in changes.remove_rows(current, removals, ["k", "v"], "k").collect())
+    assert got == [("s", "a", 1), ("s", "b", 3), ("t", "a", 4)]
+
+
 def test_old_minus_deletes_plus_inserts_is_new(spark, sf001):
     old, new = read_raw(spark, sf001, "raw_sales_prior"), read_raw(spark, sf001)
     feed = changes.change_feed(old, new).cache()
@@ -39,7 +62,7 @@ def test_old_minus_deletes_plus_inserts_is_new(spark, sf001):
 def test_remove_rows_keeps_other_columns(spark):
     cur = spark.createDataFrame([("x", 1), ("x", 2), ("x", 3), ("y", 4), (None, 5)], "k string, ts int")
     rem = spark.createDataFrame([("x",), ("x",), (None,), ("z",)], "k string")
-    got = sorted(tuple(r) for r in changes.remove_rows(cur, rem, ["k"]).collect())
+    got = sorted(tuple(r) for r in changes.remove_rows(cur, rem, ["k"], "k").collect())
     assert got == [("x", 3), ("y", 4)]
 
 
@@ -106,7 +129,7 @@ def test_remove_rows_is_bag_difference(spark):
     def check(current, removals):
         cur = spark.createDataFrame(current, "k string, ts int")
         rem = spark.createDataFrame([(k,) for k in removals], "k string")
-        got = [tuple(r) for r in changes.remove_rows(cur, rem, ["k"]).collect()]
+        got = [tuple(r) for r in changes.remove_rows(cur, rem, ["k"], "k").collect()]
         assert Counter(k for k, _ in got) == Counter(k for k, _ in current) - Counter(removals)
         assert not (Counter(got) - Counter(current))
 
