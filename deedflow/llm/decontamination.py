@@ -1,11 +1,10 @@
 """Finding passages of evaluation benchmarks in training documents, also when they were edited.
 
-Runs of a few words are the seeds.  Every stretch of a benchmark item gives
-its rarest run, by the number of training documents that hold it, so common
-phrases start no work and no part of an item goes unwatched.  Where a document
-has a seed, the item is aligned with the words around it (Smith-Waterman), and
-the score tells how much of the item survives substitutions, insertions and
-omissions.
+Runs of a few words are the seeds: every run of a benchmark item is one, so an
+edited copy is found by whichever runs the edits left whole.  Where a document
+has a seed and enough of the item's words, the item is aligned with the words
+around it (Smith-Waterman), and the score tells how much of the item survives
+substitutions, insertions and omissions.
 """
 
 from __future__ import annotations
@@ -47,86 +46,93 @@ def alignment(item: np.ndarray, passage: np.ndarray, penalty: float = 0.5) -> tu
 
 
 class Seeds:
-    """The seeds of some items, and the search for these items in documents."""
-
-    def __init__(self, items: list[tuple[int, np.ndarray]], counts: dict[int, int], run: int, stretch: int, least: float):
-        self.items, self.run, self.least = items, run, least
-        found = []
-        for number, (_, words) in enumerate(items):
-            grams = ngram_hashes(words, run)
-            rarity = np.array([counts.get(int(g), 0) for g in grams.view(np.int64)])
-            for start in range(0, len(grams), stretch):
-                at = start + int(rarity[start : start + stretch].argmin())
-                found.append((int(grams[at]), number, at))
-        found.sort()
-        self.grams = np.array([f[0] for f in found], np.uint64)
-        self.item = np.array([f[1] for f in found], np.int64)
-        self.at = np.array([f[2] for f in found], np.int64)
+    """All runs of some items' words, and the search for these items in documents."""
+
+    def __init__(self, items: list[tuple[int, np.ndarray]], run: int, least: float, penalty: float = 0.5):
+        self.items, self.run, self.least, self.penalty = items, run, least, penalty
+        self.sizes = np.array([len(words) for _, words in items], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.words, self.word = np.unique(np.concatenate([np.zeros(0, np.uint64), *(words for _, words in items)]),
+                                          return_inverse=True)
+        grams = [ngram_hashes(words, run) for _, words in items]
+        found = np.concatenate([np.zeros(0, np.uint64), *grams])
+        order = np.argsort(found, kind="stable")
+        self.grams = found[order]
+        self.item = np.repeat(np.arange(len(items)), [len(g) for g in grams])[order]
+        self.at = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(g)) for g in grams)])[order]
+
+    def shared(self, numbers: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """How many words of each of these items occur in a document, which no score can exceed."""
+        at = np.searchsorted(self.words, words)
+        at[at == len(self.words)] = 0
+        present = np.zeros(len(self.words), bool)
+        present[at[self.words[at] == words]] = True
+        sizes = self.sizes[numbers]
+        first = np.cumsum(sizes) - sizes
+        return np.add.reduceat(present[self.word[np.arange(sizes.sum()) + np.repeat(self.starts[numbers] - first, sizes)]],
+                               first, dtype=np.int64)
 
     def search(self, words: np.ndarray) -> list[tuple[int, float, int]]:
         """``(item, score, end)`` of each item found in a document, with its best score."""
         grams = ngram_hashes(words, self.run)
-        low, high = np.searchsorted(self.grams, grams, "left"), np.searchsorted(self.grams, grams, "right")
-        hits = {(int(self.item[s]), max(0, int(at - self.at[s])))
-                for at in np.flatnonzero(high > low) for s in range(low[at], high[at])}
-        best, done = {}, {}
-        for number, start in sorted(hits):
-            item = self.items[number][1]
-            margin = len(item) // 3 + 4
-            if start <= done.get(number, -1):  # the last passage had room for this one
-                continue
-            done[number] = start + margin // 2
-            first = max(0, start - margin)
-            passage = words[first : start + len(item) + 2 * margin]
+        low = np.searchsorted(self.grams, grams, "left")
+        hit = np.flatnonzero(self.grams[np.minimum(low, len(self.grams) - 1)] == grams) if len(self.grams) else low[:0]
+        if not len(hit):
+            return []
+        low = low[hit]
+        many = np.searchsorted(self.grams, grams[hit], "right") - low
+        seed = np.arange(many.sum()) + np.repeat(low - (np.cumsum(many) - many), many)
+        number, start = self.item[seed], np.repeat(hit, many) - self.at[seed]
+        numbers = np.unique(number)
+        numbers = numbers[self.shared(numbers, words) >= self.least * self.sizes[numbers]]
+        kept = np.isin(number, numbers)
+        best = {}
+        for i, first, stop in self.passages(number[kept], start[kept], len(words)):
+            item, passage = self.items[i][1], words[first:stop]
             if np.isin(item, passage).sum() < self.least * len(item):
                 continue
-            score, end = alignment(item, passage)
+            score, end = alignment(item, passage, self.penalty)
             if score >= self.least * len(item):
-                best[number] = max(best.get(number, (0.0, 0)), (score / len(item), first + end))
-        return [(self.items[number][0], *found) for number, found in best.items()]
-
-
-def find_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.6, run: int = 3, stretch: int = 6,
-               block: int = 20_000) -> DataFrame:
+                best[i] = max(best.get(i, (0.0, 0)), (score / len(item), first + end))
+        return [(self.items[i][0], *found) for i, found in best.items()]
+
+    def passages(self, number: np.ndarray, start: np.ndarray, n_words: int) -> list[tuple[int, int, int]]:
+        """``(item, first, stop)`` of the words that any sufficient alignment through these seeds can reach."""
+        out = []
+        for i, at in np.unique(np.stack([number, start], 1), axis=0).tolist():
+            size = len(self.items[i][1])
+            margin = int((1 - self.least) * size / self.penalty) + 1  # more added words cost too much
+            first, stop = max(0, at - margin), min(n_words, at + size + margin)
+            if out and out[-1][0] == i and first <= out[-1][2]:
+                out[-1] = (i, out[-1][1], stop)
+            else:
+                out.append((i, first, stop))
+        return out
+
+
+def find_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.6, run: int = 3, block: int = 20_000) -> DataFrame:
     """``(doc_id, item_id, score, end_word)`` for each benchmark item that a document contains.
 
     ``score`` is the alignment's share of the item's words, ``least`` or more;
     1 is a verbatim copy.  The benchmark is taken ``block`` items at a time, so
     that what tasks receive stays bounded, and each block is held against all
     documents.  Null or empty texts and items of fewer than ``run`` words match
-    nothing.  A repeated document or item gives its rows again.
+    nothing, nor do copies in which no ``run`` words in a row are unchanged.  A
+    repeated document or item gives its rows again.
     """
     rows, found = benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator(), None
     while True:
         items = [(r[0], words) for r in islice(rows, block) if len(words := words_of(r[1])) >= run]
         if not items and found is not None:
             return found
-        part = find_block(docs, items, least, run, stretch)
+        part = find_block(docs, items, least, run)
         found = part if found is None else found.unionByName(part)
         if len(items) == 0:
             return found
 
 
-def find_block(docs: DataFrame, items: list[tuple[int, np.ndarray]], least: float, run: int, stretch: int) -> DataFrame:
-    spark = docs.sparkSession
-    grams = np.unique(np.concatenate([np.zeros(0, np.uint64), *(ngram_hashes(words, run) for _, words in items)]))
-    watched = spark.sparkContext.broadcast(grams)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(watched.value) + 1, np.int64)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                for text in utf8(batch.slice(start, 500).column("text")):
-                    own = ngram_hashes(words_of(text), run)
-                    at = np.searchsorted(watched.value, own)
-                    hit = at < len(watched.value)
-                    hit[hit] = watched.value[at[hit]] == own[hit]
-                    totals[np.unique(at[hit])] += 1
-        seen = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(watched.value[seen].view(np.int64)), pa.array(totals[seen])], ["gram", "n"])
-
-    counts = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    seeds = spark.sparkContext.broadcast(Seeds(items, {r.gram: r.n for r in counts.collect()}, run, stretch, least))
+def find_block(docs: DataFrame, items: list[tuple[int, np.ndarray]], least: float, run: int) -> DataFrame:
+    seeds = docs.sparkSession.sparkContext.broadcast(Seeds(items, run, least))
 
     def make():
         def search(batch: pa.RecordBatch) -> pa.RecordBatch | None:

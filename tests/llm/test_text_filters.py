@@ -124,3 +124,29 @@ def test_benchmark_items_verbatim_and_edited(spark, block):
     assert set(found) == {(0, 0), (1, 0), (4, 1)}
     assert found[0, 0] == found[4, 1] == 1 > found[1, 0]
     assert decontamination.find_items(documents(spark, texts), benchmark.limit(0)).count() == 0
+
+
+def test_edited_items_are_found_by_any_run_that_is_left(spark):
+    item = words(15, 21)
+    edited = [{7: "changed", 13: "altered"}.get(i, w) for i, w in enumerate(item)]
+    around = words(100, 22)
+    benchmark = spark.createDataFrame([(5, " ".join(item))], "item_id long, text string")
+    for texts in ([edited], [edited, item]):  # alone, and beside a verbatim copy
+        docs = documents(spark, [" ".join(around + t + around) for t in texts])
+        found = {r.doc_id: round(r.score, 6) for r in decontamination.find_items(docs, benchmark).collect()}
+        assert found == dict(enumerate([0.8, 1.0][:len(texts)]))
+
+
+def test_search_equals_alignment_with_whole_documents():
+    rng = np.random.default_rng(5)
+    items = [(i, decontamination.words_of(" ".join(words(int(rng.integers(5, 40)), 50 + i)))) for i in range(30)]
+    seeds = decontamination.Seeds(items, 3, 0.6)
+    for _ in range(150):
+        number, words_ = items[rng.integers(30)]
+        copy = [w for w in words_ if rng.random() > 0.08 for w in [w, np.uint64(1)][:1 + (rng.random() < 0.15)]]
+        around = decontamination.words_of(" ".join(words(60, int(rng.integers(1000)))))
+        text = np.concatenate([around[:rng.integers(60)], np.array(copy, np.uint64), around])
+        runs = set(decontamination.ngram_hashes(text, 3).tolist())
+        wanted = {i: score / len(item) for i, item in items if runs & set(decontamination.ngram_hashes(item, 3).tolist())
+                  and (score := decontamination.alignment(item, text)[0]) >= 0.6 * len(item)}
+        assert {i: score for i, score, _ in seeds.search(text)} == wanted
