@@ -121,8 +121,9 @@ def find_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.6, run: i
     repeated document or item gives its rows again.
     """
     rows, found = benchmark.select(F.col("item_id").cast("long"), "text").toLocalIterator(), None
+    usable = ((r[0], words) for r in rows if len(words := words_of(r[1])) >= run)
     while True:
-        items = [(r[0], words) for r in islice(rows, block) if len(words := words_of(r[1])) >= run]
+        items = list(islice(usable, block))
         if not items and found is not None:
             return found
         part = find_block(docs, items, least, run)

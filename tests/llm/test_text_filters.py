@@ -150,3 +150,11 @@ def test_search_equals_alignment_with_whole_documents():
         wanted = {i: score / len(item) for i, item in items if runs & set(decontamination.ngram_hashes(item, 3).tolist())
                   and (score := decontamination.alignment(item, text)[0]) >= 0.6 * len(item)}
         assert {i: score for i, score, _ in seeds.search(text)} == wanted
+
+
+def test_items_after_a_block_of_short_ones_are_found(spark):
+    item = " ".join(words(12, 31))
+    rows = [(0, item), (1, None), (2, "yes"), (3, "no"), (4, item)]
+    benchmark = spark.createDataFrame(rows, "item_id long, text string")
+    found = decontamination.find_items(documents(spark, [item]), benchmark, block=1).collect()
+    assert sorted(r.item_id for r in found) == [0, 4]
