@@ -11,12 +11,15 @@ SPACE = r"\t-\r \x85\xa0  -     　"
 #: so equal pieces have equal tokens wherever they stand and can be looked up.
 PIECE = re.compile(rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
+#: A space that belongs to the white space before it, not to a word.
+INNER_SPACE = re.compile(rf" (?<=[{SPACE}] )(?:[{SPACE}]|\Z)")
+
 
 def pieces(text: str) -> list[str]:
     """Divide a text into pieces whose tokens don't depend on their neighbours."""
-    if "  " in text:
+    if "  " in text or INNER_SPACE.search(text):
         return PIECE.findall(text)
-    first, *rest = text.split(" ")  # a single space always opens a piece
+    first, *rest = text.split(" ")  # each space opens a piece
     return [first, *map(" ".__add__, rest)]
 
 

@@ -1,3 +1,4 @@
+import itertools
 import os
 import zlib
 
@@ -36,7 +37,7 @@ def test_any_text_is_counted_and_encoded_like_the_library(path):
     tokenizer, counter, encoder = Tokenizer.from_str(spec), token_counts.TokenCounter(spec), token_files.Encoder(spec)
 
     @settings(max_examples=300, deadline=None)
-    @given(st.text(alphabet=st.sampled_from("ab Zé's\n\t\r 0९語.,!\x1c\x85　​"), max_size=40))
+    @given(st.text(alphabet=st.sampled_from("ab Zé's\xa0\n\t\r 0९語.,!\x1c\x85　​"), max_size=40))
     def check(text):
         ids = tokenizer.encode(text, add_special_tokens=False).ids
         assert counter.count(text) == len(ids)
@@ -45,6 +46,17 @@ def test_any_text_is_counted_and_encoded_like_the_library(path):
     check()
 
 
+def test_mixed_white_space_is_encoded_like_the_library(path):
+    with open(path, encoding="utf-8") as file:
+        spec = file.read()
+    tokenizer, counter, encoder = Tokenizer.from_str(spec), token_counts.TokenCounter(spec), token_files.Encoder(spec)
+    texts = ["a \xa0 \xa0 b", *("a" + "".join(s) + end for n in range(6) for s in itertools.product(" \xa0\n", repeat=n) for end in ("", "b"))]
+    for text in texts:
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert counter.count(text) == len(ids), repr(text)
+        assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == ids, repr(text)
+
+
 @pytest.mark.parametrize("length", [7, 2048])
 def test_token_files_round_trip(spark, path, tmp_dir, length):
     docs = documents(spark, TEXTS).repartition(3)
