@@ -25,15 +25,28 @@ PHRASES = {
     "cc-by-nc": "cc by nc",
 }
 
-#: Notices as their publishers word them.
+#: How notices under the GNU licenses go on after the license's name.
+GNU_TERMS = "as published by the free software foundation either version {} of the license or at your option any later version"
+GNU_START = "is free software you can redistribute it and or modify it under the terms of the gnu"
+
+#: License notices: their publishers' wording and, for the GNU licenses, also a common short sentence.
 TEMPLATES = {
+    "agpl-3": f"this program {GNU_START} affero general public license {GNU_TERMS.format('3')}",
     "apache-2": "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license you may obtain a copy of the license at",
     "bsd": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "cc-by": "this work is licensed under a creative commons attribution 4 0 international license",
+    "cc-by-nc": "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
+    "cc-by-nc-nd": "this work is licensed under a creative commons attribution noncommercial noderivatives 4 0 international license",
+    "cc-by-nc-sa": "this work is licensed under a creative commons attribution noncommercial sharealike 4 0 international license",
+    "cc-by-nd": "this work is licensed under a creative commons attribution noderivatives 4 0 international license",
     "cc-by-sa": "this work is licensed under a creative commons attribution sharealike 4 0 international license",
-    "gpl-2": "this work is licensed under the gnu general public license version 2",
-    "gpl-3": "this work is licensed under the gnu general public license version 3",
+    "gpl-2": ("this work is licensed under the gnu general public license version 2",
+              f"this program {GNU_START} general public license {GNU_TERMS.format('2')}"),
+    "gpl-3": ("this work is licensed under the gnu general public license version 3",
+              f"this program {GNU_START} general public license {GNU_TERMS.format('3')}"),
     "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+    "lgpl-2.1": f"this library {GNU_START} lesser general public license {GNU_TERMS.format('2 1')}",
+    "lgpl-3": f"this library {GNU_START} lesser general public license {GNU_TERMS.format('3')}",
     "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction",
     "mpl-2": "this source code form is subject to the terms of the mozilla public license v 2 0",
 }
@@ -101,9 +114,11 @@ class SuffixAutomaton:
 class LicenseScanner:
     """Finds phrases and covered template spans in the words of a document."""
 
-    def __init__(self, phrases: dict[str, str], templates: dict[str, str], least_match: int, least_cover: float, gap: int):
-        self.labels = [*phrases, *templates]
-        sequences = [text.encode().split() for text in [*phrases.values(), *templates.values()]]
+    def __init__(self, phrases: dict[str, str], templates: dict[str, str | tuple[str, ...]], least_match: int,
+                 least_cover: float, gap: int):
+        wordings = [(label, text) for label, texts in templates.items() for text in ([texts] if isinstance(texts, str) else texts)]
+        self.labels = [*phrases, *(label for label, _ in wordings)]
+        sequences = [text.encode().split() for text in [*phrases.values(), *(text for _, text in wordings)]]
         self.automaton, self.sizes = SuffixAutomaton(sequences), [len(s) for s in sequences]
         self.known = {word for s in sequences for word in s}
         self.n_phrases, self.shortest = len(phrases), min(self.sizes)
@@ -160,13 +175,15 @@ class LicenseScanner:
                       if covered >= self.least_cover * self.sizes[i])
 
 
-def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, templates: dict[str, str] | None = None,
+def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
+                  templates: dict[str, str | tuple[str, ...]] | None = None,
                   least_match: int = 5, least_cover: float = 0.7, gap: int = 12) -> DataFrame:
     """Phrases and license spans of every document, with the words where they start and end.
 
     ``phrases`` are found wherever their words stand in a row.  A template's
     span consists of matches of ``least_match`` words or more, at most ``gap``
-    words apart, that together cover ``least_cover`` of the template.  A null
+    words apart, that together cover ``least_cover`` of the template.  A license
+    can have several templates.  A null
     text has no words and no matches; every input row gives one row.
     """
     phrases = PHRASES if phrases is None else phrases

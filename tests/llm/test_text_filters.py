@@ -34,6 +34,25 @@ def test_license_phrases_and_spans(spark):
     assert rows[2].spans[0].start == 1 and rows[2].score == 1
 
 
+def test_published_license_notices(spark):
+    gnu = ("This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} as published by\n"
+           "the Free Software Foundation{} either version {} of the License, or (at your option) any later version.")
+    commons = "This work is licensed under a Creative Commons {} 4.0 International License."
+    notices = {
+        gnu.format("program", ";", "General Public License", ";", "2"): "gpl-2",
+        gnu.format("program", ":", "General Public License", ", ", "3"): "gpl-3",
+        gnu.format("library", ";", "Lesser General Public License", ";", "2.1"): "lgpl-2.1",
+        gnu.format("program", ":", "Lesser General Public License", ", ", "3"): "lgpl-3",
+        gnu.format("program", ":", "Affero General Public License", ", ", "3"): "agpl-3",
+        "This work is licensed under the GNU General Public License, version 3.": "gpl-3",
+        commons.format("Attribution"): "cc-by",
+        commons.format("Attribution-NonCommercial"): "cc-by-nc",
+        commons.format("Attribution-NonCommercial-ShareAlike"): "cc-by-nc-sa",
+    }
+    rows = sorted(licenses.scan_licenses(documents(spark, [f"Some words. {n} More words." for n in notices])).collect())
+    assert [r.labels for r in rows] == list(notices.values())
+
+
 def test_suffix_automaton_finds_the_longest_matches():
     sequences = [words(30, 1)[:12], words(30, 1)[5:20], words(15, 2)]
     automaton = licenses.SuffixAutomaton([[w.encode() for w in s] for s in sequences])
