@@ -60,6 +60,12 @@ def test_derived_records(spark):
     assert records[2, "conversion"].block == ""
 
 
+def test_text_of_a_page_whose_head_is_not_closed():
+    page = "<html><head><title>Name</title><style>p {}</style><meta charset=utf-8><body><title-bar>Top</title-bar><p>One<p>two"
+    assert warc.plain_text(page) == "Top\nOne\ntwo"
+    assert warc.plain_text(page.replace("<body>", "</head><body>")) == "Top\nOne\ntwo"
+
+
 def test_written_archives_can_be_read_by_length(spark, tmp_dir):
     warc.write_records(warc.derive(responses(spark)), f"{tmp_dir}/out")
     raw, n = b"".join(gzip.open(f).read() for f in glob.glob(f"{tmp_dir}/out/*.gz")), 0
