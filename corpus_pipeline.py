@@ -7,7 +7,7 @@ also holds the tables ``labels`` and ``benchmark``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.llm import decontamination, mixing, quality, similarity_join, token_files
@@ -15,25 +15,32 @@ from deedflow.llm.tables import read_table
 from deedflow.session import materialize
 
 
+def working_id() -> Column:
+    """A document's id, or for rows without one a number from 2^62 on that follows from the text."""
+    from_text = F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    return F.coalesce(F.col("doc_id").cast("long"), from_text)
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     return quality.keep_good(docs, quality.learn(docs, read_table(spark, folder, "labels")))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates; rows without an id stay."""
-    found = similarity_join.similar_documents(docs.where("doc_id is not null"))
+    """Keep the document with the smallest id of each group of near duplicates; rows without an id come last."""
+    named = docs.withColumn("_own", working_id())
+    found = similarity_join.similar_documents(named.withColumn("doc_id", F.col("_own")))
     dropped = found.where("component_id <> doc_id").select(F.col("doc_id").alias("_own"))
     # A repeated row has its own id as component: one of the rows stays.
-    named = docs.withColumn("_own", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
     return named.join(dropped, "_own", "left_anti").dropDuplicates(["_own"]).select(docs.columns)
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain benchmark items."""
-    found = decontamination.find_items(docs, read_table(spark, folder, "benchmark"))
-    leaks = materialize(found.select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    named = docs.withColumn("_own", working_id())
+    found = decontamination.find_items(named.withColumn("doc_id", F.col("_own")), read_table(spark, folder, "benchmark"))
+    leaks = materialize(found.select(F.col("doc_id").alias("_own")).distinct(), "leaks")
+    return named.join(leaks, "_own", "left_anti").select(docs.columns)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
