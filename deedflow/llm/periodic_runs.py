@@ -10,6 +10,7 @@ keeps its period.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,43 +43,71 @@ def lyndon_lengths(symbols: np.ndarray) -> np.ndarray:
     end = n
     while end:
         this = ending[end]
-        done = [i for i in members.pop(this) if group[i] == this]
         end = this
+        done = members.pop(this)
+        if len(done) > 1:
+            done = [i for i in done if group[i] == this]
         for i in done:
             lower[i] = i - 1
-        times = defaultdict(int)
+        times = {}
         for i in done:
             at = i
             while at >= 0 and lower[at] != at:
                 at = lower[at]
-            while i >= 0 and lower[i] != at and i != at:
+            while i != at and lower[i] != at:
                 lower[i], i = at, lower[i]
             if at >= 0:
-                times[at] += 1
-        size = length[done[0]]
-        rising = defaultdict(list)
-        for i, k in times.items():
+                times[at] = times.get(at, 0) + 1
+        size = length[done[0]] if done else 0
+        if len(times) == 1:
+            (i, k), = times.items()
             length[i] += k * size
-            rising[-k, group[i]].append(i)
-        for (_, old), some in sorted(rising.items()):   # most repeats first: they rise highest
+            rising = [(group[i], [i])]
+        else:
+            together = defaultdict(list)
+            for i, k in times.items():
+                length[i] += k * size
+                together[-k, group[i]].append(i)
+            rising = [(old, together[k, old]) for k, old in sorted(together)]  # most repeats first: they rise highest
+        for old, some in rising:
             last = stop[old]
             new = last - len(some)
-            if new == old:
-                continue
-            for i in some:
-                group[i] = new
-            members[new], stop[new], ending[last] = some, last, new
-            stop[old], ending[new] = new, old
+            if new != old:
+                for i in some:
+                    group[i] = new
+                members[new], stop[new], ending[last] = some, last, new
+                stop[old], ending[new] = new, old
     return np.array(length)
 
 
+def repeated_stretches(symbols: np.ndarray, least: int) -> Iterator[tuple[int, int]]:
+    """Start and end of each stretch that short sequences which the text has twice cover without a gap.
+
+    A run's words but for its last period come again one period later, and
+    these are half of ``least`` or more: so every run lies in one stretch.
+    """
+    size = max((least + 1) // 2, 1)
+    grams = ngram_hashes(symbols.astype(np.uint64), size)
+    order = np.argsort(grams, kind="stable")
+    same = np.flatnonzero(grams[order[1:]] == grams[order[:-1]])
+    if len(same):
+        starts = np.unique(np.concatenate([order[same], order[same + 1]]))
+        gaps = np.flatnonzero(np.diff(starts) > size) + 1
+        for first, last in zip(starts[np.append(0, gaps)], starts[np.append(gaps, len(starts)) - 1]):
+            if last + size - first >= least:
+                yield int(first), int(last + size)
+
+
 def maximal_runs(symbols: np.ndarray, least: int = 12) -> list[tuple[int, int, int]]:
     """``(start, length, period)`` of each run of ``least`` symbols and two periods or more, in order."""
-    # Of a run's first two periods, or its first ``least`` symbols, this many are found again later.
-    again = np.sort(ngram_hashes(symbols.astype(np.uint64), max((least + 1) // 2, 1)))
-    if not (again[1:] == again[:-1]).any():
-        return []
-    n, s, found = len(symbols), symbols.tolist(), set()
+    found = {(first + start, length, period) for first, end in repeated_stretches(symbols, least)
+             for start, length, period in extended_words(symbols[first:end], least)}
+    return sorted(found, key=lambda run: (run[0], run[2]))
+
+
+def extended_words(symbols: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
+    """Runs found by extending the longest Lyndon words of both orders; a run may come twice."""
+    n, s = len(symbols), symbols.tolist()
     places = np.arange(n)
     for ordered in (symbols, -symbols):
         periods = lyndon_lengths(ordered)
@@ -99,8 +128,7 @@ def maximal_runs(symbols: np.ndarray, least: int = 12) -> list[tuple[int, int, i
                 start -= 1
             reach[period] = end
             if end - start >= max(least, 2 * period):
-                found.add((start, end - start, period))
-    return sorted(found, key=lambda run: (run[0], run[2]))
+                yield start, end - start, period
 
 
 def periodic_runs(docs: DataFrame, least: int = 12) -> DataFrame:
