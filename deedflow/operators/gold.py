@@ -28,13 +28,16 @@ ELIGIBLE_COLUMNS = [
 ]
 
 
-def eligible(silver: DataFrame, arms_length: bool = False) -> DataFrame:
-    """Rows that feed the market tables: valid, a positive stored amount, a known year."""
+def is_eligible(arms_length: bool = False) -> Column:
+    """Whether a validated row feeds the market tables: valid, a positive stored amount, a known year."""
     cond = (F.col("is_valid_sale") & F.col("sale_amount").isNotNull()
             & (F.col("sale_amount") > 0) & F.col("sale_year").isNotNull())
-    if arms_length:
-        cond = cond & F.col("is_arms_length")
-    return silver.where(cond).select(*ELIGIBLE_COLUMNS)
+    return cond & F.col("is_arms_length") if arms_length else cond
+
+
+def eligible(silver: DataFrame, arms_length: bool = False) -> DataFrame:
+    """The rows that feed the market tables, with the columns these need."""
+    return silver.where(is_eligible(arms_length)).select(*ELIGIBLE_COLUMNS)
 
 
 def exact_mean(total: Column, count: Column) -> Column:

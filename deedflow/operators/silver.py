@@ -44,8 +44,8 @@ def with_calendar(df: DataFrame, column: str = "date_recorded", prefix: str = "s
 
 
 def to_silver(raw: DataFrame, run_ts: dt.datetime | None = None,
-              blank_town_ok: bool = False) -> DataFrame:
-    """The validated table's 22 columns for every raw row with a serial number.
+              blank_town_ok: bool = False, keep: list[str] | None = None) -> DataFrame:
+    """The validated table's 22 columns for every raw row with a serial number, then those named in ``keep``.
 
     Each source field is parsed once in a first projection; the flags and the
     score are computed from the parsed values in a second one.  Catalyst keeps
@@ -69,6 +69,7 @@ def to_silver(raw: DataFrame, run_ts: dt.datetime | None = None,
         "opm_remarks",
         "location",
         F.col("town").isNotNull().alias("_town_present"),
+        *(keep or []),
     )
     d = F.col("date_recorded")
     amount_ok = F.coalesce(F.col("_whole") >= F.lit(R.MIN_SALE_AMOUNT), F.lit(False))
@@ -101,8 +102,9 @@ def to_silver(raw: DataFrame, run_ts: dt.datetime | None = None,
         R.is_arms_length("non_use_code").alias("is_arms_length"),
         (points[0] + points[1] + points[2] + points[3]).alias("data_quality_score"),
         run_time(run_ts).alias("processed_timestamp"),
+        *(keep or []),
     )
-    return out.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in SILVER_SCHEMA.fields])
+    return out.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SILVER_SCHEMA.fields], *(keep or []))
 
 
 # Row-level views: the single rule each one names, next to the raw text it reads.
