@@ -21,10 +21,14 @@ from deedflow.session import materialize
 EARTH_KM = 6371.0
 DAYS = 365
 #: Cube sides are 4 / 2^level of the earth's radius: from the whole globe down to 1.5 metres.
-LEVELS = list(range(0, 25, 2))
+LEVELS = list(range(25))
 #: A sale starts with the smallest cube around it that holds this many sales of its kind and year.
 CROWD = 12
 
+SPOT = ["kind", "day", "lon", "lat"]
+AXES = ["x", "y", "z"]
+CUBE = ["kind", "year", "level", "x_cube", "y_cube", "z_cube"]
+
 POINT = r"^\s*POINT\s*\(\s*([-+0-9.eE]+)\s+([-+0-9.eE]+)\s*\)\s*\z"
 
 
@@ -41,26 +45,27 @@ def half_chord_squared(a: str, b: str) -> Column:
     return lat * lat + F.cos(F.radians(f"{a}.lat")) * F.cos(F.radians(f"{b}.lat")) * lon * lon
 
 
-def place_in_space() -> list[Column]:
-    """The place on the unit sphere, each coordinate from 0 to 2."""
+def in_space(spots: DataFrame) -> DataFrame:
+    """Rows with their place on the unit sphere, each coordinate from 0 to 2."""
     lon, lat = F.radians("lon"), F.radians("lat")
-    return [F.cos(lat) * F.cos(lon) + 1, F.cos(lat) * F.sin(lon) + 1, F.sin(lat) + 1]
+    return spots.withColumns(dict(zip(AXES, [F.cos(lat) * F.cos(lon) + 1, F.cos(lat) * F.sin(lon) + 1, F.sin(lat) + 1])))
 
 
-def cube(axis: Column, level: Column, shift: float = 0.0) -> Column:
-    """Number of the cube along one axis."""
-    return F.floor(axis * F.pow(F.lit(2.0), level) / 4 - shift).cast("int")
+def cube(axis: str, shift: float = 0.0) -> Column:
+    """Number of the cube of the row's ``level`` along one axis."""
+    return F.floor(F.col(axis) * F.pow(F.lit(2.0), "level") / 4 - shift).cast("int")
 
 
-CUBE = ["kind", "year", "level", "x", "y", "z"]
-SPOT = ["kind", "day", "lon", "lat"]
+def with_cubes(spots: DataFrame) -> DataFrame:
+    """Rows with the cube of their ``level`` that they lie in."""
+    return spots.withColumns({c: cube(axis) for axis, c in zip(AXES, CUBE[-3:])})
 
 
 def starting_levels(spots: DataFrame) -> DataFrame:
     """For each kind, year and place the level of the smallest cube around it that holds a crowd."""
     at = ["kind", "year", "lon", "lat"]
-    steps = (spots.groupBy(*at).agg(F.count("*").alias("n")).select("*", F.explode(F.array(*map(F.lit, LEVELS))).alias("level"))
-             .select("*", *[cube(axis, F.col("level")).alias(c) for axis, c in zip(place_in_space(), "xyz")]))
+    places = in_space(spots.groupBy(*at).agg(F.count("*").alias("n")))
+    steps = with_cubes(places.withColumn("level", F.explode(F.array(*map(F.lit, LEVELS)))))
     crowded = steps.groupBy(*CUBE).agg(F.sum("n").alias("n")).where(F.col("n") >= CROWD).select(*CUBE)
     return steps.join(crowded, CUBE, "left_semi").groupBy(*at).agg(F.max("level").alias("level"))
 
@@ -80,22 +85,21 @@ def nearest_sales(sales: DataFrame, k: int) -> DataFrame:
                           .select(*SPOT, "year", F.coalesce("level", F.lit(0)).alias("level")), "waiting-sales")
     finished = [waiting.select(*SPOT, F.lit(None).cast("array<decimal(12,2)>").alias("amounts"), F.lit(None).cast("double").alias("km")).limit(0)]
     while levels := sorted(row.level for row in waiting.select("level").distinct().collect()):  # at most one per level
-        around = [F.explode(F.array(cube(axis, F.col("level"), 0.5), cube(axis, F.col("level"), 0.5) + 1)) for axis in place_in_space()]
-        seeking = waiting
-        for axis, name in zip(around, "xyz"):
-            seeking = seeking.select("*", axis.alias(name))
+        seeking = in_space(waiting)
+        for axis, name in zip(AXES, CUBE[-3:]):
+            seeking = seeking.withColumn(name, F.explode(F.array(cube(axis, 0.5), cube(axis, 0.5) + 1)))
         # A year's sales are of use to its own sales and to those of the next year.
-        held = (offered.withColumn("level", F.explode(F.array(*map(F.lit, levels))))
-                .withColumn("year", F.explode(F.array("year", F.col("year") + 1)))
-                .select(*SPOT, "amount", "year", "level", *[cube(axis, F.col("level")).alias(c) for axis, c in zip(place_in_space(), "xyz")]))
+        held = with_cubes(in_space(offered).withColumn("level", F.explode(F.array(*map(F.lit, levels))))
+                          .withColumn("year", F.explode(F.array("year", F.col("year") + 1))))
         same_cube = reduce(lambda a, b: a & b, [F.col(f"a.{c}") == F.col(f"b.{c}") for c in CUBE])
         earlier = (F.col("b.day") < F.col("a.day")) & (F.col("b.day") >= F.col("a.day") - DAYS)
-        apart = half_chord_squared("a", "b")
         # Only sales within half a side are certain to be all there; the widest cubes hold everything.
-        sure = (F.col("a.level") == 0) | (apart < F.pow(F.lit(0.25), F.col("a.level")) * (1 - 1e-9))
+        line = reduce(lambda a, b: a + b, [(F.col(f"a.{c}") - F.col(f"b.{c}")) * (F.col(f"a.{c}") - F.col(f"b.{c}")) for c in AXES])
+        sure = (F.col("a.level") == 0) | (line < F.pow(F.lit(0.25), F.col("a.level") - 1) * (1 - 1e-6))
         # Rounded to a micrometre, so that places equally far away count as such.
-        km = F.round(2 * EARTH_KM * F.asin(F.least(F.sqrt(apart), F.lit(1.0))), 9)
-        pairs = seeking.alias("a").join(held.alias("b"), same_cube & earlier & sure).select(
+        km = F.round(2 * EARTH_KM * F.asin(F.least(F.sqrt(half_chord_squared("a", "b")), F.lit(1.0))), 9)
+        # Both sides are far larger than the files they come from, which Spark would judge their size by.
+        pairs = seeking.alias("a").join(held.alias("b").hint("merge"), same_cube & earlier & sure).select(
             *[F.col(f"a.{c}").alias(c) for c in SPOT], km.alias("km"), F.col("b.day").alias("sold"), F.col("b.amount").alias("amount"))
         by_distance = Window.partitionBy(*SPOT).orderBy("km", F.desc("sold"), "amount")
         nearest = (pairs.withColumn("rank", F.row_number().over(by_distance)).where(F.col("rank") <= k)
@@ -103,7 +107,7 @@ def nearest_sales(sales: DataFrame, k: int) -> DataFrame:
         tried = materialize(waiting.join(nearest, SPOT, "left"), "tried-sales")
         enough = (F.col("level") == 0) | (F.coalesce(F.size("amounts"), F.lit(0)) == k)
         finished.append(tried.where(enough).select(*SPOT, "amounts", "km"))
-        waiting = tried.where(~enough).select(*SPOT, "year", (F.col("level") - 2).alias("level"))
+        waiting = tried.where(~enough).select(*SPOT, "year", F.greatest(F.col("level") - 2, F.lit(0)).alias("level"))
     middle = [F.element_at("amounts", F.expr(f"int({at})")) for at in ("(size(amounts) + 1) div 2", "size(amounts) div 2 + 1")]
     return reduce(DataFrame.unionByName, finished).where(F.col("amounts").isNotNull()).select(
         *SPOT, F.size("amounts").alias("comparables"), ((middle[0] + middle[1]) / 2).cast("double").alias("estimated_price"),
