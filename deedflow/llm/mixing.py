@@ -59,14 +59,15 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 17) -> DataFrame:
     """All columns of the documents with a ``copy`` number, in a global random order.
 
     A document's copies follow a Poisson distribution with its source's rate;
-    it may have none.  Rows with equal ids have equal numbers of copies.  An
-    empty table gives an empty mix.
+    it may have none.  Rows with equal ids have equal numbers of copies; for
+    rows without an id their text decides.  An empty table gives an empty mix.
     """
+    own = F.coalesce("doc_id", F.xxhash64("text"))
     steps = materialize(rates.select(F.col("source").alias("_source"), poisson_steps(F.col("rate")).alias("_steps")), "rates")
-    copies = F.size(F.filter("_steps", lambda step: step <= uniform(seed, "doc_id")))
+    copies = F.size(F.filter("_steps", lambda step: step <= uniform(seed, own)))
     named = docs.join(steps, docs["source"].eqNullSafe(steps["_source"]))  # a row per source: broadcast while small
     dealt = named.where(copies > 0).select(docs["*"], F.explode(F.sequence(F.lit(1), copies)).alias("copy"))
-    place = F.xxhash64(F.lit(seed + 1), "doc_id", "copy")
+    place = F.xxhash64(F.lit(seed + 1), own, "copy")
     return dealt.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").drop("_place")
 
 

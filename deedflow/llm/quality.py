@@ -65,7 +65,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = 20_000) -> Forest |
     """
     chosen = (labels.where("quality is not null").select("doc_id", "quality")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
-    labelled = docs.select("doc_id", "text").join(chosen, "doc_id")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most ``sample`` ids
 
     def make():
         def measure(batch: pa.RecordBatch) -> pa.RecordBatch:

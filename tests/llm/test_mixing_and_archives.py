@@ -2,7 +2,9 @@ import glob
 import gzip
 import json
 import math
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from deedflow.llm import mixing, warc
@@ -62,8 +64,40 @@ def test_derived_records(spark):
 
 def test_text_of_a_page_whose_head_is_not_closed():
     page = "<html><head><title>Name</title><style>p {}</style><meta charset=utf-8><body><title-bar>Top</title-bar><p>One<p>two"
-    assert warc.plain_text(page) == "Top\nOne\ntwo"
-    assert warc.plain_text(page.replace("<body>", "</head><body>")) == "Top\nOne\ntwo"
+    assert warc.read_page(page)[0] == "Top\nOne\ntwo"
+    assert warc.read_page(page.replace("<body>", "</head><body>"))[0] == "Top\nOne\ntwo"
+
+
+@pytest.mark.parametrize("page, wanted", [
+    ('<a data-href="/x" href="/y">t</a>', ("t", None, ["/y"])),
+    ('a<!-- <a href=/x>b</a> > -->c<a HREF=/z/?q=1>d', ("a cd", None, ["/z/?q=1"])),
+    ('<img alt="1 > 0" src=x>one<p title=\'>\'>two', ("one\ntwo", None, [])),
+    ("<title>a <b></title><title>c</title> 1 < 2 </ x>3", ("1 < 2 3", "a <b>", [])),
+    ("x <a href='/open>y</a>", ("x", None, [])),
+    ("<SCRIPT>if (a</b/.test(c)) '</scripts>'</script >t<style>p", ("t", None, [])),
+])
+def test_odd_markup(page, wanted):
+    assert warc.read_page(page) == wanted
+
+
+def test_broken_pages_take_linear_time():
+    for part in ("<a ", "<title>", "<a", "<a href='", "<!-", "</", "<a b=\"", "<", "<script", "= "):
+        start = time.perf_counter()
+        warc.read_page(part * (1_000_000 // len(part)))
+        assert time.perf_counter() - start < 5, part
+
+
+def test_responses_without_an_id_get_ids_of_their_own(spark):
+    rows = responses(spark).selectExpr("key", "cast(null as string) record_id", "target_uri", "date", "http_headers", "payload")
+    assert len({r.record_id for r in warc.derive(rows).collect()}) == 4
+
+
+def test_documents_without_an_id_are_mixed_by_their_text(spark):
+    docs = documents(spark, [f"text {i}" for i in range(1000)])
+    unnamed = docs.selectExpr("cast(null as long) doc_id", *docs.columns[1:])
+    mixed = mixing.mix(unnamed, mixing.repetition_rates(unnamed, size=0.5))
+    assert 400 < mixed.count() < 600  # over three standard deviations
+    assert mixed.select("text").distinct().count() > 300
 
 
 def test_written_archives_can_be_read_by_length(spark, tmp_dir):
