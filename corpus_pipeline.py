@@ -7,7 +7,7 @@ also holds the tables ``labels`` and ``benchmark``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.llm import decontamination, mixing, quality, similarity_join, token_files
@@ -15,10 +15,19 @@ from deedflow.llm.tables import read_table
 from deedflow.session import materialize
 
 
-def working_id() -> Column:
-    """A document's id, or for rows without one a number from 2^62 on that follows from the text."""
-    from_text = F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
-    return F.coalesce(F.col("doc_id").cast("long"), from_text)
+def with_working_ids(docs: DataFrame) -> DataFrame:
+    """The documents with ``_own``, a number that only rows with the same id and text share.
+
+    It is the document's id.  Rows without one, and those whose id also stands
+    for another text, get a number from 2^62 on that follows from id and text.
+    """
+    made_up = F.xxhash64("doc_id", "text").bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    digest = F.xxhash64(F.lit("text"), "text")
+    texts = docs.where("doc_id is not null").groupBy(F.col("doc_id").alias("_id")).agg(F.min(digest).alias("_first"), F.max(digest).alias("_last"))
+    shared = materialize(texts.where("_first <> _last").select("_id", "_first"), "shared-ids")
+    other = F.col("doc_id").isNull() | (F.col("_first").isNotNull() & (F.col("_first") != digest))
+    return (docs.join(shared, docs["doc_id"] == shared["_id"], "left")
+            .select(*docs.columns, F.when(other, made_up).otherwise(F.col("doc_id").cast("long")).alias("_own")))
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,16 +37,16 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates; rows without an id come last."""
-    named = docs.withColumn("_own", working_id())
+    named = with_working_ids(docs)
     found = similarity_join.similar_documents(named.withColumn("doc_id", F.col("_own")))
     dropped = found.where("component_id <> doc_id").select(F.col("doc_id").alias("_own"))
-    # A repeated row has its own id as component: one of the rows stays.
+    # Rows with the same id and text have their own number as component: one of them stays.
     return named.join(dropped, "_own", "left_anti").dropDuplicates(["_own"]).select(docs.columns)
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain benchmark items."""
-    named = docs.withColumn("_own", working_id())
+    named = with_working_ids(docs)
     found = decontamination.find_items(named.withColumn("doc_id", F.col("_own")), read_table(spark, folder, "benchmark"))
     leaks = materialize(found.select(F.col("doc_id").alias("_own")).distinct(), "leaks")
     return named.join(leaks, "_own", "left_anti").select(docs.columns)
