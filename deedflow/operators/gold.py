@@ -74,12 +74,19 @@ def _amount_counts(rows: DataFrame, keys: list[Column], extra_aggs: list[Column]
 def town_yearly_stats(silver: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
     """Per town and sale year over eligible arm's-length sales."""
     rows = eligible(silver, arms_length=True)
-    keys = ["town", "year"]
     pre = _amount_counts(
         rows, [F.col("town"), F.col("sale_year").alias("year")],
         [F.sum("assessed_value").alias("_sa"), F.count("assessed_value").alias("_ca"),
          F.sum("sales_ratio").alias("_sr"), F.count("sales_ratio").alias("_cr")])
-    out = exact_median_from_counts(pre, keys, "sale_amount", "_n", "_median",
+    return town_stats_from_amounts(pre, run_ts)
+
+
+def town_stats_from_amounts(amounts: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Town statistics from sales counted per town, year and amount.
+
+    ``_n``: sales; ``_sa``, ``_ca``, ``_sr``, ``_cr``: sum and number of their assessments and ratios.
+    """
+    out = exact_median_from_counts(amounts, ["town", "year"], "sale_amount", "_n", "_median",
                                    sums=["_sa", "_ca", "_sr", "_cr"])
     return out.select(
         "town",

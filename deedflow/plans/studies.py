@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedflow.operators import comparables, completeness, history, price_model, ratio_study, revisions
+from deedflow.operators import comparables, completeness, history, price_model, properties, ratio_study, revisions
 from deedflow.operators.silver import to_silver
 from deedflow.plans.queries import read_raw, validated
 from deedflow.sources import landing_audit as audit
@@ -49,3 +49,8 @@ def reporting_completeness(spark: SparkSession, folder: str) -> DataFrame:
 def landing_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Record counts, header faults and repeated files among the exports that offices sent."""
     return audit.landing_audit(spark.read.parquet(f"{folder.rstrip('/')}/office_exports.parquet"))
+
+
+def same_property_links(spark: SparkSession, folder: str) -> DataFrame:
+    """All transfers of one property, however its address was written."""
+    return properties.same_property_links(spark.read.parquet(f"{folder.rstrip('/')}/property_transfers.parquet"))
