@@ -21,21 +21,24 @@ from deedflow.llm.tables import map_slices, read_table, strings
 PROFILE_SIZE = 400
 
 
+#: Bits that hold any code point; three of them fit into a code.
+POINT = np.uint64(21)
+
+
 @cache
 def letters() -> np.ndarray:
-    """Lower-case code point of each letter of the basic plane, 0 for all else."""
-    lower = [c.lower() if (c := chr(i)).isalpha() else "" for i in range(1 << 16)]
-    return np.array([ord(c) if len(c) == 1 and ord(c) < 1 << 16 else 0 for c in lower], np.uint64)
+    """Lower-case code point of each letter, 0 for all else; of a longer lower-case form its first."""
+    return np.fromiter((ord(c.lower()[0]) if (c := chr(i)).isalpha() else 0 for i in range(0x110000)), np.uint32, 0x110000)
 
 
 def grams(text: str) -> np.ndarray:
     """Codes of the n-grams of one to three characters in a text's words, with a mark at word borders."""
     points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-    kept = letters()[np.minimum(points, 0xFFFF)]
+    kept = letters()[points].astype(np.uint64)
     kept = np.concatenate([np.zeros(1, np.uint64), kept, np.zeros(1, np.uint64)])
     kept = kept[np.append(True, (kept[1:] > 0) | (kept[:-1] > 0))]  # one border between words
-    pairs = kept[:-1] << np.uint64(16) | kept[1:]
-    triples = pairs[:-1] << np.uint64(16) | kept[2:]
+    pairs = kept[:-1] << POINT | kept[1:]
+    triples = pairs[:-1] << POINT | kept[2:]
     return np.concatenate([kept[kept > 0], pairs, triples[kept[1:-1] > 0]]) if kept.any() else kept[:0]
 
 
@@ -63,7 +66,7 @@ def language_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> dict[str, np
         return count
 
     counts = map_slices(docs.where("lang is not null and text is not null").select("lang", "text"), make,
-                        "lang string, gram long, n long", rows=5000)
+                        "lang string, gram long, n long", rows=1000)
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     top = (counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
            .withColumn("place", place).where(F.col("place") <= size)

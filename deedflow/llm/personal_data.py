@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.llm.tables import read_table
+from deedflow.session import materialize
 
 #: Possessive quantifiers and look-behinds find the same matches as the plain forms without retrying inside a run.
 PATTERNS = {
@@ -37,6 +38,8 @@ PERSONAL_WORDS = r"(?i)\b(?:call|phone|tel|mobile|fax|mail|contact|card|visa|acc
 OTHER_WORDS = r"(?i)(?:\b(?:version|order|invoice|isbn|issn|page|total|price|part|serial|build|id)\b[^\n]{0,6}|[$#=])$"
 
 SPANS = "array<struct<kind:string,start:int,stop:int,match:string>>"
+#: Matches of a text that are placed at a time.
+BLOCK = 256
 VOTES = ("pattern", "gazetteer", "context")
 FEATURES = (*VOTES, "separators", "digits")
 
@@ -48,8 +51,6 @@ def spans(text: Column, kind: str, pattern: str) -> Column:
     """
     between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.zip_with(between, found, lambda gap, match: F.struct(F.length(gap).alias("gap"), match.alias("match")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-
     def add(state: Column, pair: Column) -> Column:
         first = state["at"] + pair["gap"]
         end = first + F.length(pair["match"])
@@ -57,7 +58,15 @@ def spans(text: Column, kind: str, pattern: str) -> Column:
         return F.when(pair["match"].isNull(), state).otherwise(
             F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans")))
 
-    return F.aggregate(pairs, start, add, lambda state: state["spans"])
+    def add_block(state: Column, block: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), F.array().cast(SPANS).alias("spans"))
+        return F.aggregate(block, start, add, lambda inner: F.struct(
+            inner["at"].alias("at"), F.concat(state["blocks"], F.array(inner["spans"])).alias("blocks")))
+
+    # Arrays are copied as they grow: blocks keep that short in texts with very many matches.
+    blocks = F.transform(F.sequence(F.lit(0), F.size(found), F.lit(BLOCK)), lambda first: F.slice(pairs, first + 1, BLOCK))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("blocks"))
+    return F.aggregate(blocks, start, add_block, lambda state: F.flatten(state["blocks"]))
 
 
 def digits(match: Column) -> Column:
@@ -127,7 +136,9 @@ def span_classifier(found: DataFrame) -> list[float]:
 
     Spans are first counted by votes and shape, a few hundred rows at most.
     """
-    counted = found.select(F.explode("voted").alias("s")).select("s.*").groupBy(*FEATURES).count().cache()
+    # The outer form keeps Spark from testing for spans first, which would search the text again for each candidate.
+    votes = found.select(F.inline_outer("voted")).where("kind is not null")
+    counted = materialize(votes.groupBy(*FEATURES).count(), "vote-counts")
     counts = {tuple(int(r[v]) for v in VOTES): r["n"] for r in counted.groupBy(*VOTES).agg(F.sum("count").alias("n")).collect()}
     if not counts:
         return [0.0] * len(FEATURES) + [-1.0]

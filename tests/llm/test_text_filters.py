@@ -23,6 +23,23 @@ def test_languages_of_odd_texts(spark):
     assert {r.lang_pred for r in language_id.identify(docs, language_id.language_profiles(docs.limit(0))).collect()} == {"und"}
 
 
+def test_letters_of_all_planes_count(spark):
+    adlam, capital_i = "\U0001E900\U0001E901\U0001E92A \U0001E902", "\u0130\u0130"
+    docs = documents(spark, [adlam, capital_i, "\U0001F600 \u0661"])
+    found = language_id.identify(docs, language_id.language_profiles(docs)).collect()
+    assert [r.lang_pred for r in sorted(found)] == ["en", "en", "und"]
+    assert (language_id.grams(adlam) == language_id.grams(adlam.lower())).all()
+
+
+def test_personal_data_in_a_long_log(spark):
+    """A made-up log with thousands of matches, more than are placed at a time."""
+    log = "".join(f"10.0.{i % 300}.{i % 199} user{i}@host.example call +1 203 555 {1000 + i} order {123456789 + i}\n" for i in range(700))
+    row = personal_data.find_personal_data(documents(spark, [log])).first()
+    wanted = standard_spans(log)
+    assert row.base_sha256 == hashlib.sha256(",".join(wanted).encode()).hexdigest()
+    assert set(wanted) <= set(row.spans.split(",")) and row.n_email == 700
+
+
 def test_license_phrases_and_spans(spark):
     notice = licenses.TEMPLATES["mit"].upper().replace(" ", ", ")
     texts = [*ODD, "Released UNDER the MIT-License. under the mit license", "apache license version 2 apache license version 2",
