@@ -63,10 +63,14 @@ def spans(text: Column, kind: str, pattern: str) -> Column:
         return F.aggregate(block, start, add, lambda inner: F.struct(
             inner["at"].alias("at"), F.concat(state["blocks"], F.array(inner["spans"])).alias("blocks")))
 
+    def place(pairs: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.size(pairs), F.lit(BLOCK)), lambda first: F.slice(pairs, first + 1, BLOCK))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("blocks"))
+        return F.aggregate(blocks, start, add_block, lambda state: F.flatten(state["blocks"]))
+
     # Arrays are copied as they grow: blocks keep that short in texts with very many matches.
-    blocks = F.transform(F.sequence(F.lit(0), F.size(found), F.lit(BLOCK)), lambda first: F.slice(pairs, first + 1, BLOCK))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("blocks"))
-    return F.aggregate(blocks, start, add_block, lambda state: F.flatten(state["blocks"]))
+    # As an element of an array, the pairs are computed once, however often they are used.
+    return F.transform(F.array(pairs), place)[0]
 
 
 def digits(match: Column) -> Column:
