@@ -1,7 +1,7 @@
 """Command line: run the pipeline's jobs.
 
     python -m deedflow refresh-all --landing DIR --warehouse DIR
-    python -m deedflow ingest --landing DIR --warehouse DIR [--limit 10000]
+    python -m deedflow ingest --landing DIR --warehouse DIR [--limit 10000] [--single-line]
     python -m deedflow refresh-silver --warehouse DIR [--blank-town-ok] [--partition-by-year]
     python -m deedflow refresh-gold --warehouse DIR [--tables town_yearly_stats,...] [--procedure]
     python -m deedflow apply-changes --warehouse DIR --prior PATH --current PATH
@@ -64,7 +64,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--landing", required=True)
     p.add_argument("--warehouse", required=True)
     p.add_argument("--checkpoint", required=True)
-    p.add_argument("--max-files", type=int, default=None)
+    p.add_argument("--max-files", type=int, default=1000, help="files a batch")
 
     p = sub.add_parser("stream-silver", help="validate newly appended raw rows into a sink")
     p.add_argument("--raw", required=True)
@@ -72,6 +72,10 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--max-files", type=int, default=None)
 
+    for name in ("ingest", "refresh-all", "stream-bronze"):
+        sub.choices[name].add_argument("--single-line", action="store_true",
+                                       help="no field holds a line break: split large files over tasks")
+
     args = parser.parse_args(argv)
     spark = _session(args.local)
 
@@ -83,7 +87,7 @@ def main(argv: list[str] | None = None) -> int:
 
     store = TableStore(spark, args.warehouse, TABLE_SCHEMAS) if getattr(args, "warehouse", None) else None
     if args.command == "ingest":
-        report = jobs.ingest_bronze(spark, args.landing, store, limit=args.limit)
+        report = jobs.ingest_bronze(spark, args.landing, store, limit=args.limit, multi_line=not args.single_line)
         result = {"rows": report.rows, "top_towns": report.top_towns}
     elif args.command == "refresh-silver":
         report = jobs.refresh_silver(spark, store.read(jobs.RAW, BRONZE_SCHEMA), store,
@@ -97,7 +101,7 @@ def main(argv: list[str] | None = None) -> int:
             tables = args.tables.split(",") if args.tables else None
             result = jobs.refresh_gold(spark, store, tables=tables)
     elif args.command == "refresh-all":
-        result = jobs.refresh_all(spark, args.landing, store)
+        result = jobs.refresh_all(spark, args.landing, store, multi_line=not args.single_line)
     elif args.command == "apply-changes":
         prior = spark.read.schema(BRONZE_SCHEMA).parquet(args.prior)
         current = spark.read.schema(BRONZE_SCHEMA).parquet(args.current)
@@ -105,8 +109,8 @@ def main(argv: list[str] | None = None) -> int:
         applied = jobs.apply_changes(spark, store, store.read("raw_changes"), change_set)
         result = {"change_set": [change_set.start, change_set.end], "applied": applied, "rows": store.count(jobs.VALIDATED)}
     elif args.command == "stream-bronze":
-        incremental.stream_landed_to_bronze(spark, args.landing, store, args.checkpoint,
-                                            max_files_per_trigger=args.max_files).awaitTermination()
+        incremental.stream_landed_to_bronze(spark, args.landing, store, args.checkpoint, max_files_per_trigger=args.max_files,
+                                            multi_line=not args.single_line).awaitTermination()
         result = {"rows": store.count(jobs.RAW)}
     else:
         incremental.stream_to_silver(spark, args.raw, args.sink, args.checkpoint,

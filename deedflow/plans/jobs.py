@@ -43,14 +43,16 @@ class SilverReport:
 
 
 def ingest_bronze(spark: SparkSession, landing_dir: str, store: TableStore, limit: int | None = None,
-                  run_ts: dt.datetime | None = None) -> LoadReport:
+                  run_ts: dt.datetime | None = None, multi_line: bool = True) -> LoadReport:
     """Read every landed CSV file by its header names, clean the text and replace the raw table.
 
     ``limit`` keeps only the first records by landing time, file and position
-    (None or 0: all).  Returns the row count and the five most frequent raw towns.
+    (None or 0: all).  ``multi_line=False`` splits large files over tasks, for
+    files whose fields hold no line breaks.  Returns the row count and the five
+    most frequent raw towns.
     """
-    records = (landed_csv.read_first(spark, landing_dir, limit) if limit
-               else landed_csv.read_landed(spark, landing_dir))
+    records = (landed_csv.read_first(spark, landing_dir, limit, multi_line) if limit
+               else landed_csv.read_landed(spark, landing_dir, multi_line=multi_line))
     bronze = records.select(*SOURCE_COLUMNS, run_time(run_ts).alias("load_timestamp"), "source_file")
     written = store.replace(RAW, conform(bronze, BRONZE_SCHEMA, table=RAW))
     top = reports.top_values(store.read(RAW), "town", 5).collect()
@@ -169,12 +171,12 @@ def refresh_gold_procedure(spark: SparkSession, store: TableStore,
 
 
 def refresh_all(spark: SparkSession, landing_dir: str, store: TableStore,
-                run_ts: dt.datetime | None = None) -> dict[str, int]:
+                run_ts: dt.datetime | None = None, multi_line: bool = True) -> dict[str, int]:
     """Landed files to raw table, validated table and the four market tables, in order.
 
     A stage starts only after the previous one succeeded; the first failure stops the run.
     """
-    ingest_bronze(spark, landing_dir, store, run_ts=run_ts)
+    ingest_bronze(spark, landing_dir, store, run_ts=run_ts, multi_line=multi_line)
     refresh_silver(spark, store.read(RAW, BRONZE_SCHEMA), store, run_ts=run_ts)
     refresh_gold(spark, store, run_ts=run_ts)
     return {name: store.count(name) for name in [RAW, VALIDATED, *GOLD_TABLES]}
