@@ -5,6 +5,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from deedflow.llm import boosted_trees, decontamination, language_id, licenses, personal_data, quality
 from tests.llm.data import ODD, documents, words
 
@@ -40,6 +42,49 @@ def test_personal_data_in_a_long_log(spark):
     assert set(wanted) <= set(row.spans.split(",")) and row.n_email == 700
 
 
+def test_labelers_add_accounts_documents_numbers_and_names(spark):
+    """Made-up numbers and names; the account numbers are published examples."""
+    texts = {
+        "Pay to IBAN DE89 3704 0044 0532 0130 00 today": "account:12:39",
+        "account DE89370400440532013000.": "account:8:30",
+        "code DE88 3704 0044 0532 0130 00 x": "",  # wrong check digits
+        "my passport C01234567 is lost": "document:12:21",
+        "part AB123456 in stock": "",
+        "call 203 555 1234 now": "number:5:17",
+        "order 123 456 789 0 shipped": "",
+        "my name is Mary Q. Smith, dear John O'Brien": "name:11:24,name:31:43",
+        "mail a@b.example or +1 203 555 1000": "email:5:16,phone:20:35",
+    }
+    rows = sorted(personal_data.find_personal_data(documents(spark, list(texts))).collect())
+    assert {text: row.spans for text, row in zip(texts, rows, strict=True)} == texts
+
+
+def test_reliabilities_follow_from_votes_alone():
+    """Votes are drawn from labelers of known reliability; the beliefs come close to the true probabilities."""
+    share, right = 0.4, (0.9, 0.7, 0.8)  # of spans that are personal; of each labeler's votes, all of them 1 or -1
+
+    def chance(votes, truth):
+        return (share if truth else 1 - share) * np.prod([r if (v > 0) == truth else 1 - r for v, r in zip(votes, right)])
+
+    patterns = [(a, b, c) for a in (-1, 1) for b in (-1, 1) for c in (-1, 1)]
+    counts = {votes: round(1e6 * (chance(votes, True) + chance(votes, False))) for votes in patterns}
+    belief = personal_data.reliabilities(counts, rounds=2000)
+    for votes in patterns:
+        assert abs(belief[votes] - chance(votes, True) / (chance(votes, True) + chance(votes, False))) < 0.02, votes
+
+
+def test_overlaps_equal_a_plain_comparison(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for n in (0, 1, 2, 3, 7, 8, 40):
+        edges = sorted(rng.choice(200, 2 * n, replace=False).tolist())
+        rows += [(list(zip(edges[::2], edges[1::2])), (at, at + size)) for at in range(0, 200, 7) for size in (1, 9)]
+    frame = spark.createDataFrame(rows, "placed array<struct<start:int,stop:int>>, span struct<start:int,stop:int>")
+    found = frame.select("*", personal_data.overlaps(F.col("placed"), F.col("span")).alias("hit")).collect()
+    for r in found:
+        assert r.hit == any(p.start < r.span.stop and r.span.start < p.stop for p in r.placed)
+
+
 def test_license_phrases_and_spans(spark):
     notice = licenses.TEMPLATES["mit"].upper().replace(" ", ", ")
     texts = [*ODD, "Released UNDER the MIT-License. under the mit license", "apache license version 2 apache license version 2",
