@@ -158,18 +158,20 @@ class LicenseScanner:
         """Join long matches that follow each other in a document and in a template; keep chains that cover it."""
         open_, done = {}, []
         for at, state, length in runs:
+            start, places = at + 1 - length, {}
             for i, end in self.automaton.ends[state]:
-                if i < self.n_phrases or end < length:
-                    continue
+                if i >= self.n_phrases and end >= length:
+                    places.setdefault(i, []).append(end)
+            for i, ends in places.items():  # a match counts once, wherever the template repeats its words
                 chain = open_.get(i)
-                start = at + 1 - length
-                if chain and start - chain[1] <= self.gap and end > chain[2]:
-                    covered = chain[3] + min(length, end - chain[2])
-                    open_[i] = (chain[0], at + 1, end, covered)
+                later = [end for end in ends if end > chain[2]] if chain and start - chain[1] <= self.gap else []
+                if later:
+                    end = min(later)
+                    open_[i] = (chain[0], at + 1, end, chain[3] + min(length, end - chain[2]))
                 else:
                     if chain:
                         done.append((i, *chain))
-                    open_[i] = (start, at + 1, end, length)
+                    open_[i] = (start, at + 1, min(ends), length)
         done += [(i, *chain) for i, chain in open_.items()]
         return sorted((start, stop, i, covered / self.sizes[i]) for i, start, stop, _, covered in done
                       if covered >= self.least_cover * self.sizes[i])

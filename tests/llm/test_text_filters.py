@@ -115,6 +115,15 @@ def test_published_license_notices(spark):
     assert [r.labels for r in rows] == list(notices.values())
 
 
+def test_a_match_counts_once_where_a_template_repeats_its_words():
+    repeated = words(5, 1)
+    template = " ".join([*repeated, "and", "again", *repeated])
+    scanner = licenses.LicenseScanner({}, {"twice": template}, least_match=5, least_cover=0.1, gap=12)
+    assert [s[3] for s in scanner.scan(" ".join(repeated).encode())[2]] == [5 / 12]
+    assert [s[3] for s in scanner.scan(" ".join([*repeated, "or", *repeated]).encode())[2]] == [10 / 12]
+    assert [s[3] for s in scanner.scan(template.encode())[2]] == [1]
+
+
 def test_suffix_automaton_finds_the_longest_matches():
     sequences = [words(30, 1)[:12], words(30, 1)[5:20], words(15, 2)]
     automaton = licenses.SuffixAutomaton([[w.encode() for w in s] for s in sequences])
