@@ -121,7 +121,7 @@ class LicenseScanner:
         sequences = [text.encode().split() for text in [*phrases.values(), *(text for _, text in wordings)]]
         self.automaton, self.sizes = SuffixAutomaton(sequences), [len(s) for s in sequences]
         self.known = {word for s in sequences for word in s}
-        self.n_phrases, self.shortest = len(phrases), min(self.sizes)
+        self.n_phrases, self.shortest = len(phrases), min(least_match, *self.sizes)
         self.least_match, self.least_cover, self.gap = least_match, least_cover, gap
         #: Per state, the phrases that its runs end with: those of its own and of its suffixes.
         self.whole = [[] for _ in self.automaton.ends]
