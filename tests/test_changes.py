@@ -134,3 +134,21 @@ def test_remove_rows_is_bag_difference(spark):
         assert not (Counter(got) - Counter(current))
 
     check()
+
+
+def test_rows_are_fetched_by_a_bounded_filter_without_a_shuffle(spark):
+    """However many rows differ, unchanged rows must not be shuffled with their text to find them."""
+    rows = spark.range(20_000).withColumn("hash", F.xxhash64("id"))
+    wanted = rows.where("id % 10 = 0 or id < 100")
+    found = {r.id for r in changes.with_bit_set(rows, wanted.select("hash"), "hash").collect()}
+    assert {r.id for r in wanted.collect()} <= found and len(found) < 2200
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        old, new = raw_rows(spark, [{"town": "A"}, {"town": "B"}]), raw_rows(spark, [{"town": "B"}, {"town": "B"}])
+        feed = changes.change_feed(old, new)
+        assert sorted((r.change_type, r.town) for r in feed.collect()) == [("delete", "A"), ("insert", "B")]
+        plan = feed._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
