@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from deedflow.operators.changes import with_bit_set
 from deedflow.operators.gold import is_eligible
 from deedflow.session import materialize
 
@@ -27,7 +28,7 @@ CROWD = 12
 
 SPOT = ["kind", "day", "lon", "lat"]
 AXES = ["x", "y", "z"]
-CUBE = ["kind", "year", "level", "x_cube", "y_cube", "z_cube"]
+CUBES = ["x_cube", "y_cube", "z_cube"]
 
 POINT = r"^\s*POINT\s*\(\s*([-+0-9.eE]+)\s+([-+0-9.eE]+)\s*\)\s*\z"
 
@@ -56,18 +57,30 @@ def cube(axis: str, shift: float = 0.0) -> Column:
     return F.floor(F.col(axis) * F.pow(F.lit(2.0), "level") / 4 - shift).cast("int")
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """Rows with one number, ``cube``, for their kind, year, level and cube: all that has to be shuffled of these."""
+    return rows.withColumn("cube", F.xxhash64("kind", "year", "level", *CUBES))
+
+
 def with_cubes(spots: DataFrame) -> DataFrame:
     """Rows with the cube of their ``level`` that they lie in."""
-    return spots.withColumns({c: cube(axis) for axis, c in zip(AXES, CUBE[-3:])})
+    return numbered(spots.withColumns({c: cube(axis) for axis, c in zip(AXES, CUBES)}))
 
 
 def starting_levels(spots: DataFrame) -> DataFrame:
-    """For each kind, year and place the level of the smallest cube around it that holds a crowd."""
+    """For each kind, year and place the level of the smallest cube around it that holds a crowd; now and then a smaller one.
+
+    Any level is right to start with.  Crowded cubes are looked up in two small
+    filters, by the lower and the upper half of their number, so that the places
+    aren't shuffled once for every level.
+    """
     at = ["kind", "year", "lon", "lat"]
     places = in_space(spots.groupBy(*at).agg(F.count("*").alias("n")))
-    steps = with_cubes(places.withColumn("level", F.explode(F.array(*map(F.lit, LEVELS)))))
-    crowded = steps.groupBy(*CUBE).agg(F.sum("n").alias("n")).where(F.col("n") >= CROWD).select(*CUBE)
-    return steps.join(crowded, CUBE, "left_semi").groupBy(*at).agg(F.max("level").alias("level"))
+    steps = with_cubes(places.withColumn("level", F.explode(F.array(*map(F.lit, LEVELS))))).withColumn("upper", F.shiftright("cube", 32))
+    crowded = materialize(steps.groupBy("cube").agg(F.sum("n").alias("n")).where(F.col("n") >= CROWD)
+                          .select("cube", F.shiftright("cube", 32).alias("upper")), "crowded-cubes")
+    found = with_bit_set(with_bit_set(steps, crowded, "cube"), crowded, "upper")
+    return found.groupBy(*at).agg(F.max("level").alias("level"))
 
 
 def nearest_sales(sales: DataFrame, k: int) -> DataFrame:
@@ -86,16 +99,18 @@ def nearest_sales(sales: DataFrame, k: int) -> DataFrame:
     finished = [waiting.select(*SPOT, F.lit(None).cast("array<decimal(12,2)>").alias("amounts"), F.lit(None).cast("double").alias("km")).limit(0)]
     while levels := sorted(row.level for row in waiting.select("level").distinct().collect()):  # at most one per level
         seeking = in_space(waiting)
-        for axis, name in zip(AXES, CUBE[-3:]):
+        for axis, name in zip(AXES, CUBES):
             seeking = seeking.withColumn(name, F.explode(F.array(cube(axis, 0.5), cube(axis, 0.5) + 1)))
+        seeking = numbered(seeking)
         # A year's sales are of use to its own sales and to those of the next year.
         held = with_cubes(in_space(offered).withColumn("level", F.explode(F.array(*map(F.lit, levels))))
                           .withColumn("year", F.explode(F.array("year", F.col("year") + 1))))
-        same_cube = reduce(lambda a, b: a & b, [F.col(f"a.{c}") == F.col(f"b.{c}") for c in CUBE])
+        # Most sales lie in no cube that is looked into, at most levels: they stay where they are.
+        held = with_bit_set(held, seeking, "cube")
+        same_cube = F.col("a.cube") == F.col("b.cube")
         earlier = (F.col("b.day") < F.col("a.day")) & (F.col("b.day") >= F.col("a.day") - DAYS)
         # Only sales within half a side are certain to be all there; the widest cubes hold everything.
-        line = reduce(lambda a, b: a + b, [(F.col(f"a.{c}") - F.col(f"b.{c}")) * (F.col(f"a.{c}") - F.col(f"b.{c}")) for c in AXES])
-        sure = (F.col("a.level") == 0) | (line < F.pow(F.lit(0.25), F.col("a.level") - 1) * (1 - 1e-6))
+        sure = (F.col("a.level") == 0) | (half_chord_squared("a", "b") < F.pow(F.lit(0.25), F.col("a.level")) * (1 - 1e-6))
         # Rounded to a micrometre, so that places equally far away count as such.
         km = F.round(2 * EARTH_KM * F.asin(F.least(F.sqrt(half_chord_squared("a", "b")), F.lit(1.0))), 9)
         # Both sides are far larger than the files they come from, which Spark would judge their size by.

@@ -64,3 +64,18 @@ def test_rows_without_a_place_or_not_eligible_are_left_out(spark):
     found = comparables.comparable_sales(spark.createDataFrame(rows, COLUMNS)).collect()
     assert [(r.serial_number, r.comparables, r.estimated_price) for r in found] == [("0", 0, None)]
     assert comparables.comparable_sales(spark.createDataFrame([], COLUMNS)).count() == 0
+
+
+def test_starting_levels_are_found_without_shuffling_every_level(spark):
+    """A crowd of 12 sales within metres of each other, and one far away: made up.  A cube of level 1 holds the whole globe."""
+    places = [(-72.5 + i * 1e-6, 41.5) for i in range(12)] + [(10.0, 10.0)]
+    spots = spark.createDataFrame([("House", 100, *place, 0) for place in places], "kind string, day int, lon double, lat double, year int")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = comparables.starting_levels(spots)
+        levels = {r.lon: r.level for r in found.collect()}
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert levels[10.0] == 1 and min(levels[lon] for lon, _ in places[:12]) > 10
