@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.operators import gold
+from deedflow.operators.median import exact_median_from_counts
 from deedflow.operators.silver import to_silver
 from deedflow.plans.jobs import ChangeSet
 from deedflow.schemas import SOURCE_COLUMNS, TABLE_KEYS, TOWN_YEARLY_STATS_SCHEMA
@@ -33,11 +34,18 @@ def counted_sales(silver: DataFrame, sign: str = "1") -> DataFrame:
 
 
 def stats_of(sales: DataFrame, run_ts: dt.datetime | None) -> DataFrame:
-    n, assessed, ratio = F.col("n"), F.col("assessed_value"), F.col("sales_ratio")
-    amounts = sales.groupBy(*GROUP, "sale_amount").agg(
-        F.sum(n).alias("_n"), F.sum(assessed * n).alias("_sa"), F.sum(F.when(assessed.isNotNull(), n).otherwise(0)).alias("_ca"),
+    """Town statistics from counted sales.
+
+    Sums are combined before they are shuffled, one row per town and year from
+    each task; only amounts and counts go through the search for the median.
+    """
+    n, amount, assessed, ratio = F.col("n"), F.col("sale_amount"), F.col("assessed_value"), F.col("sales_ratio")
+    totals = sales.groupBy(*GROUP).agg(
+        F.sum(n).alias("_count"), F.sum(amount * n).alias("_total"), F.min(amount).alias("_min"), F.max(amount).alias("_max"),
+        F.sum(assessed * n).alias("_sa"), F.sum(F.when(assessed.isNotNull(), n).otherwise(0)).alias("_ca"),
         F.sum(ratio * n).alias("_sr"), F.sum(F.when(ratio.isNotNull(), n).otherwise(0)).alias("_cr"))
-    return conform(gold.town_stats_from_amounts(amounts, run_ts), TOWN_YEARLY_STATS_SCHEMA, TABLE_KEYS[STATS], table=STATS)
+    medians = exact_median_from_counts(sales, GROUP, "sale_amount", "n", "_median").select(*GROUP, "_median")
+    return conform(gold.town_stats_from_totals(totals.join(medians, GROUP), run_ts), TOWN_YEARLY_STATS_SCHEMA, TABLE_KEYS[STATS], table=STATS)
 
 
 def start_town_stats(store: TableStore, raw: DataFrame, snapshot: str, run_ts: dt.datetime | None = None) -> int:
