@@ -65,5 +65,5 @@ def test_a_failed_set_leaves_the_statistics_and_can_be_applied_again(spark, tmp_
 def test_sums_are_combined_per_town_and_year_before_the_shuffle(spark):
     sales = upkeep.counted_sales(upkeep.to_silver(raw_rows(spark, [sale("A", 5000 + i, sales_ratio="0.5") for i in range(4)])))
     plan = upkeep.stats_of(sales, None)._jdf.queryExecution().executedPlan().toString()
-    summed = [line for line in plan.splitlines() if re.search(r"partial_sum\(.*sales_ratio", line)]
+    summed = [line for line in plan.splitlines() if re.search(r"partial_sum\(\(sales_ratio", line)]
     assert summed and all(re.search(r"keys=\[town#\d+, year#\d+\]", line) for line in summed)
